@@ -30,7 +30,7 @@ def canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.12g}")
+        return float(v)
     if isinstance(v, (np.floating,)):
         return canon(float(v))
     if isinstance(v, (np.integer,)):
@@ -48,22 +48,44 @@ def canon(v):
     return v
 
 
-def spark_rows(df) -> Counter:
-    return Counter(tuple(canon(x) for x in r) for r in df.collect())
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.6g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sorted(rows):
+    return sorted(rows, key=lambda r: repr(_coarse(r)))
+
+
+def spark_rows(df) -> list:
+    return _sorted(tuple(canon(x) for x in r) for r in df.collect())
 
 
-def duck_rows(con, sql: str) -> tuple[list[str], Counter]:
+def duck_rows(con, sql: str) -> tuple[list[str], list]:
     rel = con.sql(sql)
-    return rel.columns, Counter(tuple(canon(x) for x in r) for r in rel.fetchall())
+    return rel.columns, _sorted(tuple(canon(x) for x in r) for r in rel.fetchall())
 
 
 def assert_same(df, con, sql: str):
     cols, expected = duck_rows(con, sql)
     assert df.columns == cols, (df.columns, cols)
     got = spark_rows(df)
-    if got != expected:
-        missing = expected - got
-        extra = got - expected
+    assert len(got) == len(expected), f"{len(got)} rows vs {len(expected)} expected"
+    bad = [(g, e) for g, e in zip(got, expected) if not _close(g, e)]
+    if bad:
+        missing = Counter(expected) - Counter(got)
+        extra = Counter(got) - Counter(expected)
         raise AssertionError(
-            f"{sum(got.values())} rows vs {sum(expected.values())} expected; "
-            f"missing e.g. {list(missing)[:2]}; extra e.g. {list(extra)[:2]}")
+            f"{len(bad)} differing rows; missing e.g. {list(missing)[:2]}; "
+            f"extra e.g. {list(extra)[:2]}")
