@@ -13,14 +13,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from procurelake.session import checkpoint_root
+
 _CHUNK = "_chunk"
 
 
 def _chunked(df: DataFrame, keys: list[str], order: list[str], partitions: int | None) -> DataFrame:
+    """Rows tagged with their range chunk, materialised once.
+
+    Range bounds come from sampling, which is not reproducible across
+    re-executions, and the chunk id is read by two branches of the plan; a
+    reliable checkpoint (under ``spark.checkpoint.dir``) fixes the assignment
+    so both branches, and any retried task, see the same chunks.
+    """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (df.repartitionByRange(n, *[F.col(c) for c in keys + order])
-              .withColumn(_CHUNK, F.spark_partition_id()))
+              .withColumn(_CHUNK, F.spark_partition_id())
+              .checkpoint(eager=True))
 
 
 def rank_within(df: DataFrame, keys: list[str], value: str, rank_col: str = "rank",
