@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from procurelake.plans import build
 from procurelake.session import lake_root
-from procurelake.sources.tables import read_table
+from procurelake.sources.tables import new_version_name, read_table
 
 DEFAULT_TENDER = "202100000000000"
 SUMMARY_COLUMNS = ["nro_sicop", "nro_linea", "ofertas", "adjudicadas"]
@@ -48,12 +48,13 @@ def export_line_summary_json(spark: SparkSession, source_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Refresh the line summary and export it as JSON-lines files.
 
-    Files go to ``out_dir`` (default ``<lake>/exports/line_summary_json``);
+    Files go to ``out_dir`` (default: a new version folder under
+    ``<lake>/exports/line_summary_json``);
     the returned frame holds the exported records with their keys.
     """
     build.build_line_summary(spark, source_dir)
     records = json_records(read_table(spark, "line_summary").select(*SUMMARY_COLUMNS),
                            ["nro_sicop", "nro_linea"])
-    target = out_dir or f"{lake_root(spark)}/exports/line_summary_json"
-    records.select("record").write.mode("overwrite").text(target)
+    target = out_dir or f"{lake_root(spark)}/exports/line_summary_json/{new_version_name()}"
+    records.select("record").write.text(target)
     return records

@@ -8,6 +8,8 @@ rebuild replaces rows and schema and other sessions can read them by name.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,33 +69,56 @@ def table_path(spark: SparkSession, env: str, layer: str, name: str) -> str:
     return f"{lake_root(spark)}/{database_name(env, layer)}/{name}"
 
 
+def new_version_name() -> str:
+    """A folder name that sorts after every earlier version."""
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    versions = [d for d in list_dirs(spark, path) if d.startswith("v")]
+    return f"{path}/{versions[-1]}" if versions else None
+
+
 def overwrite_table(df: DataFrame, name: str, env: str = "dev", layer: str = "gold",
                     sort_by: list[str] | None = None) -> DataFrame:
     """Replace table ``<env>_<layer>.<name>`` with ``df`` (rows and schema).
 
-    The data is written once as Parquet, the catalog entry is re-created over
-    the new files, and the saved table is returned for reuse, so that callers
-    count or read the stored rows instead of re-running the plan. ``sort_by``
-    sorts rows within each output file so that point lookups on that column
-    skip row groups by their min/max statistics.
+    Each rebuild is written once, as Parquet, into a new version folder, and
+    the catalog entry is re-pointed to it; readers never see a half-written
+    table and earlier versions stay in place for the lake's retention policy.
+    The saved table is returned so callers count or read stored rows instead
+    of re-running the plan. ``sort_by`` sorts rows within each file so that
+    point lookups on that column skip row groups by their statistics.
     """
     spark = df.sparkSession
     db = database_name(env, layer)
-    path = table_path(spark, env, layer, name)
+    path = f"{table_path(spark, env, layer, name)}/{new_version_name()}"
+    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    out.write.parquet(path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("overwrite").parquet(path)
     spark.sql(f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{path}'")
     return spark.table(f"`{db}`.`{name}`")
 
 
 def read_table(spark: SparkSession, name: str, env: str = "dev", layer: str = "gold") -> DataFrame:
-    """A saved warehouse table, registering it from the lake if the catalog
-    of this session does not know it yet."""
+    """A saved warehouse table; a session that does not know it yet registers
+    the newest version found in the lake."""
     db = database_name(env, layer)
     if not spark.catalog.tableExists(f"{db}.{name}"):
+        path = latest_version(spark, table_path(spark, env, layer, name))
+        if path is None:
+            raise FileNotFoundError(f"table {db}.{name} has never been written")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-        spark.sql(f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION "
-                  f"'{table_path(spark, env, layer, name)}'")
+        spark.sql(f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{path}'")
     return spark.table(f"`{db}`.`{name}`")
