@@ -34,6 +34,17 @@ def _chunked(df: DataFrame, keys: list[str], order: list[str], partitions: int |
               .checkpoint(eager=True))
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Equi-join on ``on`` where NULL keys match NULL keys; keeps left's keys."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on],
+                     *[c for c in right.columns if c not in on])
+    cond = None
+    for c in on:
+        eq = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = eq if cond is None else cond & eq
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in on])
+
+
 def rank_within(df: DataFrame, keys: list[str], value: str, rank_col: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """``rank()`` of ``value`` (ascending) within each key: 1 + the number of
@@ -49,7 +60,7 @@ def rank_within(df: DataFrame, keys: list[str], value: str, rank_col: str = "ran
     sizes = chunked.groupBy(*keys, _CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (ranked.join(offsets.drop("_n"), keys + [_CHUNK])
+    return (_join_null_safe(ranked, offsets.drop("_n"), keys + [_CHUNK], "inner")
                   .withColumn(rank_col, (F.col("_local_rank") + F.col("_offset")).cast("int"))
                   .drop("_local_rank", "_offset", _CHUNK))
 
@@ -72,7 +83,7 @@ def previous_within(df: DataFrame, keys: list[str], order: list[str], carry: lis
         F.max_by(packed, order_struct).alias("_tail"))
     before = Window.partitionBy(*keys).orderBy(_CHUNK)
     boundary = tails.withColumn("_boundary", F.lag("_tail").over(before)).drop("_tail")
-    joined = with_lag.join(boundary, keys + [_CHUNK], "left")
+    joined = _join_null_safe(with_lag, boundary, keys + [_CHUNK], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_boundary"))
     return joined.select(
         *[c for c in df.columns],

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelake.plans import build, competition, quality, spend
+from procurelake.plans import build, competition, network, quality, sampling, spend
 from procurelake.sources.tables import RawFeeds, overwrite_table
 
 
@@ -229,3 +229,53 @@ def tender_milestone_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def tender_officials_flat(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per (tender, official), flattened from the nested tenders."""
     return competition.tender_officials_flat(build.tenders_plan(RawFeeds(spark, source_dir)))
+
+
+def co_bidding_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier pairs bidding together on at least three tenders."""
+    return network.co_bidding_pairs(RawFeeds(spark, source_dir))
+
+
+def shared_representatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier pairs sharing a legal representative."""
+    return network.shared_representatives(RawFeeds(spark, source_dir))
+
+
+def official_representative_conflict(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tenders where a handling official also represents a bidding supplier."""
+    return network.official_representative_conflict(RawFeeds(spark, source_dir))
+
+
+def consortium_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suppliers linked directly or indirectly through consortia."""
+    return network.consortium_components(RawFeeds(spark, source_dir))
+
+
+def supplier_cobid_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weighted PageRank of suppliers in the co-bidding network."""
+    return network.supplier_cobid_rank(RawFeeds(spark, source_dir))
+
+
+def cobid_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier pairs with nearly the same set of tenders (Jaccard)."""
+    return network.cobid_similarity(RawFeeds(spark, source_dir))
+
+
+def approx_distinct_bidders_by_institution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct suppliers bidding to each institution."""
+    return sampling.approx_distinct_bidders_by_institution(RawFeeds(spark, source_dir))
+
+
+def approx_bid_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of bid prices per product."""
+    return sampling.approx_bid_price_quantiles(RawFeeds(spark, source_dir))
+
+
+def frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products on at least one percent of all bid lines."""
+    return sampling.frequent_products(RawFeeds(spark, source_dir))
+
+
+def audit_sample_award_lines(spark: SparkSession, source_dir: str, seed: int = 7) -> DataFrame:
+    """Seeded stratified 1% sample of award lines per institution."""
+    return sampling.audit_sample_award_lines(RawFeeds(spark, source_dir), seed=seed)
