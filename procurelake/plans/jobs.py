@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelake.plans import build, competition, network, quality, sampling, spend
+from procurelake.plans import build, competition, models, network, quality, sampling, spend
 from procurelake.sources.tables import RawFeeds, overwrite_table
 
 
@@ -279,3 +279,18 @@ def frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def audit_sample_award_lines(spark: SparkSession, source_dir: str, seed: int = 7) -> DataFrame:
     """Seeded stratified 1% sample of award lines per institution."""
     return sampling.audit_sample_award_lines(RawFeeds(spark, source_dir), seed=seed)
+
+
+def award_winner_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Win probability of every bid line, trained on non-held-out tenders."""
+    return models.award_winner_model(RawFeeds(spark, source_dir))
+
+
+def bid_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted log unit price of every colones bid line."""
+    return models.bid_price_model(RawFeeds(spark, source_dir))
+
+
+def supplier_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight k-means segments of suppliers' standardized bidding profiles."""
+    return models.supplier_segments(RawFeeds(spark, source_dir))
