@@ -10,6 +10,7 @@ compose further (reports, lookups, benchmarks with a no-op sink).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from procurelake.plans import warehouse as W
 from procurelake.sources.tables import RawFeeds, overwrite_table
@@ -40,8 +41,18 @@ def award_lines_plan(feeds: RawFeeds) -> DataFrame:
     return W.award_lines(feeds.lineasadjudicadas, feeds.adjudicaciones, feeds.productobs)
 
 
+def requested_lines(feeds: RawFeeds) -> DataFrame:
+    """(nro_sicop, nro_linea) of every tender-line row, typed as in
+    ``tender_lines``. Tender and catalogue ids are unique in their feeds, so
+    ``tender_lines`` has exactly one row per requested-line row; reading the
+    two columns here spares the line summary the tender and catalogue joins,
+    which the optimizer cannot remove from the middle of a join chain."""
+    return feeds.lineasproc.select(F.col("nro_sicop").cast("string").alias("nro_sicop"),
+                                   F.col("numero_linea").cast("int").alias("nro_linea"))
+
+
 def line_summary_plan(feeds: RawFeeds) -> DataFrame:
-    return W.line_summary(tender_lines_plan(feeds), bid_lines_plan(feeds), award_lines_plan(feeds))
+    return W.line_summary(requested_lines(feeds), bid_lines_plan(feeds), award_lines_plan(feeds))
 
 
 def amount_ledger_plan(feeds: RawFeeds) -> DataFrame:
