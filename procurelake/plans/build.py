@@ -59,8 +59,35 @@ def amount_ledger_plan(feeds: RawFeeds) -> DataFrame:
     return W.amount_ledger(award_lines_plan(feeds), bid_lines_plan(feeds))
 
 
+def requested_line_context(feeds: RawFeeds) -> DataFrame:
+    """The first eighteen ``tender_lines`` columns (the line and its tender's
+    own columns), without the officials and catalogue nesting that the
+    awarded-lines report does not show. Distinct tender rows play the role
+    of the grouped tenders table (institution ids are unique, so the
+    institution join adds no rows)."""
+    tender_cols = ["nro_sicop", "cedula_institucion", "nro_procedimiento", "cod_unidad_compra",
+                   "nombre_unidad_compra", "tipo_procedimiento", "modalidad_procedimiento",
+                   "excepcion_cd", "descripcion"]
+    t = feeds.procedimientos.select(*tender_cols).distinct().alias("t")
+    lp = feeds.lineasproc.alias("lp")
+    joined = lp.join(t, F.col("lp.nro_sicop") == F.col("t.nro_sicop"), "left")
+    return joined.select(
+        F.col("lp.nro_sicop").cast("string").alias("nro_sicop"),
+        F.col("lp.numero_linea").cast("int").alias("nro_linea"),
+        F.col("lp.numero_partida").cast("int").alias("nro_partida"),
+        F.col("lp.cantidad_solicitada").try_cast("double").try_cast("int")
+         .alias("cantidad_solicitada"),
+        F.col("lp.precio_unitario_estimado").try_cast("double").alias("precio_unitario_estimado"),
+        F.col("lp.tipo_moneda").cast("string").alias("tipo_moneda"),
+        F.col("lp.tipo_cambio_crc").try_cast("double").alias("tipo_cambio_crc"),
+        F.col("lp.tipo_cambio_dolar").try_cast("double").alias("tipo_cambio_dolar"),
+        F.col("lp.codigo_identificacion").cast("string").alias("codigo_identificacion"),
+        F.col("lp.subpartida_og").cast("string").alias("subpartida_og"),
+        *[F.col(f"t.{c}").cast("string").alias(c) for c in tender_cols[1:]])
+
+
 def awarded_lines_report_plan(feeds: RawFeeds) -> DataFrame:
-    return W.awarded_lines_report(tender_lines_plan(feeds), award_lines_plan(feeds))
+    return W.awarded_lines_report(requested_line_context(feeds), award_lines_plan(feeds))
 
 
 PLANS = {
