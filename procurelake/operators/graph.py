@@ -1,78 +1,104 @@
-"""Iterative graph algorithms on DataFrames.
+"""Graph algorithms on DataFrames that run until they are done.
 
-Each iteration is a join and an aggregate; the driver only reads one number
-per iteration to decide convergence. Lineage is cut with reliable
-checkpoints under ``spark.checkpoint.dir``, so a lost executor never forces
-a replay of every earlier iteration.
+Every round is a few joins and aggregates whose result is written once under
+``spark.checkpoint.dir``; the driver reads one row per round to see whether
+anything changed.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurelake.session import checkpoint_root
+from procurelake.session import materialize
 
 
-def connected_components(memberships: DataFrame, node: str, group: str,
-                         max_iterations: int = 100) -> DataFrame:
-    """Components of the graph linking nodes that share a group.
+def linked_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Components of an undirected edge list: (node, component), where component
+    is the smallest node of the component.
 
-    Min-label propagation on the node-group bipartite graph: each group takes
-    the smallest label of its members, each node the smallest label of its
-    groups, until no label changes. Returns (node, component) with component
-    the smallest node id of the component.
+    Alternates two steps: every node hands the smallest node it knows to its
+    larger neighbours, then to its smaller ones. Edges turn into stars around
+    the smallest nodes within about log(longest path) rounds, and the loop ends
+    when a round changes nothing. Edges with a NULL end are ignored; a node
+    that is only linked to itself is a component of its own.
     """
-    checkpoint_root(memberships.sparkSession)
-    edges = (memberships.select(node, group)
-             .where(F.col(node).isNotNull() & F.col(group).isNotNull()).distinct())
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_iterations):
-        group_min = (edges.join(labels, node).groupBy(group)
-                     .agg(F.min("label").alias("glabel")))
-        proposed = (edges.join(group_min, group).groupBy(node)
-                    .agg(F.min("glabel").alias("proposed")))
-        updated = (labels.join(proposed, node, "left")
-                   .select(node, F.least("label", F.coalesce("proposed", "label")).alias("new"),
-                           "label"))
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("new") != F.col("label")).limit(1).count()
-        labels = updated.select(node, F.col("new").alias("label"))
-        if not changed:
+    ends = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a is not null and b is not null")
+    alone = ends.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
+    links = ends.where("a != b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+    links = materialize(links.distinct(), "links")
+    state = _state(links)
+    while state[0]:
+        both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionAll(
+            links.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        links = (links.select(F.col("lo").alias("u"), F.col("hi").alias("v")).join(least, "u")
+                 .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+        links = materialize(links, "links")
+        least = links.groupBy("hi").agg(F.min("lo").alias("m"))
+        links = (links.join(least, "hi").where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+                 .unionAll(least.select("hi", F.col("m").alias("lo"))).distinct())
+        links = materialize(links, "links")
+        before, state = state, _state(links)
+        if state == before:
             break
-    return labels.withColumnRenamed("label", "component")
+    roots = links.select(F.col("lo").alias("node"), F.col("lo").alias("component"))
+    return (links.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+            .unionAll(roots).unionAll(alone).groupBy("node").agg(F.min("component").alias("component")))
+
 
+def _state(links: DataFrame) -> tuple:
+    """Number and order-free checksum of the links: equal only if nothing changed."""
+    mixed = F.xxhash64("hi", "lo")
+    return tuple(links.agg(F.count("*"), F.coalesce(F.bit_xor(mixed), F.lit(0)),
+                           F.sum(F.shiftright(mixed, 24))).first())
 
-def weighted_pagerank(edges: DataFrame, nodes: DataFrame, src: str = "src", dst: str = "dst",
-                      weight: str = "w", damping: float = 0.85, tol: float = 1e-10,
-                      max_iterations: int = 300) -> DataFrame:
-    """PageRank over directed weighted edges; ranks sum to 1.
 
-    r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / W(u) + D / N), where W(u) is the
-    out-weight of u and D the rank held by nodes without out-edges, iterated
-    until the L1 change falls below ``tol``. ``nodes`` has one column ``node``.
+def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
+    """Components of nodes that share a group: (node, component), where component
+    is the smallest node of the component.
+
+    Each group links its members to its smallest one, which joins them as well
+    as all their pairs would. Rows with a NULL node or group are ignored.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    n = nodes.count()
-    out_w = edges.groupBy(src).agg(F.sum(weight).alias("_W"))
-    norm = (edges.join(out_w, src)
-            .select(F.col(src).alias("node"), F.col(dst).alias("to"),
-                    (F.col(weight) / F.col("_W")).alias("p"))).checkpoint()
-    has_out = out_w.select(F.col(src).alias("node"), F.lit(True).alias("_out"))
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).join(has_out, "node", "left") \
-        .select("node", "rank", F.coalesce("_out", F.lit(False)).alias("_out")).checkpoint()
-    for _ in range(max_iterations):
-        dangling = ranks.where(~F.col("_out")).agg(F.sum("rank")).first()[0] or 0.0
-        contrib = (norm.join(ranks.select("node", "rank"), "node")
-                   .groupBy(F.col("to").alias("node"))
-                   .agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        base = (1 - damping) / n + damping * dangling / n
-        new = (ranks.join(contrib, "node", "left")
-               .select("node", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("new"),
-                       "rank", "_out")).checkpoint()
-        delta = new.agg(F.sum(F.abs(F.col("new") - F.col("rank")))).first()[0]
-        ranks = new.select("node", F.col("new").alias("rank"), "_out")
-        if delta < tol:
-            break
-    return ranks.select("node", "rank")
+    members = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).where(
+        "n is not null and g is not null")
+    hubs = members.groupBy("g").agg(F.min("n").alias("hub"))
+    return linked_components(members.join(hubs, "g"), "n", "hub").withColumnRenamed("node", node)
+
+
+def comembership_pagerank(memberships: DataFrame, node: str, group: str, damping: float = 0.85,
+                          tol: float = 1e-10) -> DataFrame:
+    """PageRank of nodes in the graph whose edge weights count shared groups: (node, rank).
+
+    With W(u) the total weight of u's edges, a group t passes every member v the
+    share S_t - r(v)/W(v), where S_t sums r(u)/W(u) over its members. That is
+    what all member pairs would pass on together, at the cost of one row for each
+    membership. Nodes without edges spread their rank over all nodes. A round
+    shrinks the change by the damping factor at least, which bounds the number
+    of rounds; ranks that still move by more than ``tol`` then raise an error.
+    """
+    members = materialize(memberships.select(F.col(node).alias("node"), F.col(group).alias("g"))
+                          .where("node is not null and g is not null").distinct(), "members")
+    sizes = members.groupBy("g").agg((F.count("*") - 1).alias("others"))
+    weights = members.join(sizes, "g").groupBy("node").agg(F.sum("others").alias("weight"))
+    n = weights.count()
+    ranks = materialize(weights.withColumn("rank", F.lit(1.0 / max(n, 1))), "ranks")
+    share = F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).otherwise(0.0)
+    for _ in range(math.ceil(math.log(tol / 4) / math.log(damping)) + 1):
+        idle = ranks.where("weight = 0").agg(F.sum("rank")).first()[0] or 0.0
+        shares = members.join(ranks.select("node", share.alias("share")), "node")
+        passed = shares.groupBy("g").agg(F.sum("share").alias("total"))
+        received = (shares.join(passed, "g").groupBy("node")
+                    .agg(F.sum(F.col("total") - F.col("share")).alias("received")))
+        base = (1 - damping + damping * idle) / max(n, 1)
+        moved = materialize(ranks.join(received, "node").select(
+            "node", "weight", F.col("rank").alias("before"),
+            (F.lit(base) + damping * F.col("received")).alias("rank")), "ranks")
+        change = moved.agg(F.sum(F.abs(F.col("rank") - F.col("before")))).first()[0] or 0.0
+        ranks = moved.drop("before")
+        if change < tol:
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {change} after the last round")

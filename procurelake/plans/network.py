@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurelake.operators.graph import connected_components, weighted_pagerank
+from procurelake.operators.graph import comembership_pagerank, connected_components
 from procurelake.operators.pairs import member_pairs
 from procurelake.sources.tables import RawFeeds
 
@@ -23,15 +23,21 @@ def _bidders(feeds: RawFeeds) -> DataFrame:
             .select("nro_sicop", "cedula_proveedor").distinct())
 
 
-def cobid_counts(feeds: RawFeeds) -> DataFrame:
-    """(a, b, tenders): distinct tenders both suppliers bid on, a < b."""
-    return (member_pairs(_bidders(feeds), "nro_sicop", "cedula_proveedor")
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("tenders")))
+def cobid_counts(feeds: RawFeeds, min_tenders: int) -> DataFrame:
+    """(a, b, tenders): distinct tenders both suppliers bid on, a < b, for pairs
+    with at least ``min_tenders`` of them. Suppliers with fewer tenders of their
+    own are in no such pair and go before pairing."""
+    bidders = _bidders(feeds)
+    active = (bidders.groupBy("cedula_proveedor").agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") >= min_tenders).select("cedula_proveedor"))
+    return (member_pairs(bidders.join(active, "cedula_proveedor"), "nro_sicop", "cedula_proveedor")
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("tenders"))
+            .where(F.col("tenders") >= min_tenders))
 
 
 def co_bidding_pairs(feeds: RawFeeds, min_tenders: int = MIN_SHARED_TENDERS) -> DataFrame:
     """Supplier pairs bidding together on at least ``min_tenders`` tenders."""
-    return (cobid_counts(feeds).where(F.col("tenders") >= min_tenders)
+    return (cobid_counts(feeds, min_tenders)
             .select(F.col("a").alias("proveedor_a"), F.col("b").alias("proveedor_b"), "tenders"))
 
 
@@ -72,14 +78,8 @@ def consortium_components(feeds: RawFeeds) -> DataFrame:
 
 def supplier_cobid_rank(feeds: RawFeeds) -> DataFrame:
     """Weighted PageRank of suppliers in the co-bidding network."""
-    counts = cobid_counts(feeds)
-    edges = (counts.select(F.col("a").alias("src"), F.col("b").alias("dst"),
-                           F.col("tenders").cast("double").alias("w"))
-             .unionByName(counts.select(F.col("b").alias("src"), F.col("a").alias("dst"),
-                                        F.col("tenders").cast("double").alias("w"))))
-    nodes = _bidders(feeds).select(F.col("cedula_proveedor").alias("node")).distinct()
-    return (weighted_pagerank(edges, nodes)
-            .select(F.col("node").alias("cedula_proveedor"), "rank"))
+    return (comembership_pagerank(_bidders(feeds), "cedula_proveedor", "nro_sicop")
+            .withColumnRenamed("node", "cedula_proveedor"))
 
 
 def cobid_similarity(feeds: RawFeeds, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_ROOT_CONF = "procurelake.lake.root"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -79,3 +79,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str = "step") -> DataFrame:
+    """``df`` computed once, written under the checkpoint root and read back.
+
+    Cuts the lineage like ``checkpoint()``, but runs the plan only once and
+    keeps the rows compressed; a lost executor costs nothing computed before.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
