@@ -164,8 +164,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, n: int = 10, text: str
     if drop_documents:
         return found.where(F.size("hits") == 0).select(renamed.columns).toDF(*columns)
 
+    names = renamed.columns
+    place = names.index(own)
+
     def make():
-        place = renamed.columns.index(own)
 
         def clean(piece: pa.RecordBatch):
             hits = piece.column(len(columns)).to_pylist()
@@ -173,7 +175,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, n: int = 10, text: str
             if any(hits):
                 texts = [remove_passages(t, h) if h else t
                          for t, h in zip(texts.to_pylist(), hits, strict=True)]
-            return {c: piece.column(i) for i, c in enumerate(renamed.columns)} | {own: texts}
+            return {c: piece.column(i) for i, c in enumerate(names)} | {own: texts}
         return clean
 
     return map_slices(found.drop("n_words"), make, renamed.schema).toDF(*columns)

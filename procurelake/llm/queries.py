@@ -7,13 +7,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelake.llm import decontamination, language_id, line_dedup, near_duplicates, token_counts, token_files
+from procurelake.llm import (
+    decontamination, language_id, line_dedup, mixing, near_duplicates, quality_rules, secret_scan,
+    token_counts, token_files)
 from procurelake.session import scratch_path
 from procurelake.sources.tables import read_feed
 
+MAX_PASSES = 1.5
+
 
 def tokenizer(name: str) -> str:
     """A tokenizer file of the folder in ``TOKENIZER_DIR``."""
@@ -24,7 +28,7 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_feed(spark, source_dir, "documents")
 
 
-def sha256(text) -> F.Column:
+def sha256(text) -> Column:
     return F.sha2(F.encode(text, "UTF-8"), 256)
 
 
@@ -79,3 +83,31 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = language_id.train_language_model(docs.where(~held_out))
     return language_id.predict_language(docs, model, keep=["doc_id", held_out.alias("held_out")])
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order in which training sees the documents: small sources up to one and
+    a half times, large ones once."""
+    docs = documents(spark, source_dir).select("doc_id", "source", "text")
+    return mixing.mix_sources(docs, max_passes=MAX_PASSES).drop("text")
+
+
+def credential_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials in every document, with their positions."""
+    found = secret_scan.find_secrets(documents(spark, source_dir))
+    base = F.filter("spans", lambda s: ~s["weak"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        sha256(secret_scan.span_list(base)).alias("base_sha256"),
+                        secret_scan.span_list("spans").alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts behind the verdict."""
+    judged = quality_rules.judge_quality(documents(spark, source_dir))
+    base = F.expr(" or ".join(f"({quality_rules.RULES[name]})" for name in quality_rules.BASE))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         base.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"), "rejected_by")
