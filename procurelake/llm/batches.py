@@ -27,7 +27,7 @@ def slices(batches: Iterable[pa.RecordBatch], most: int = SLICE_BYTES) -> Iterat
 
 
 def map_slices(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict | None]],
-               schema: StructType | str) -> DataFrame:
+               schema: StructType | str, most: int = SLICE_BYTES) -> DataFrame:
     """Apply a function to slices of ``df``'s rows and return its columns.
 
     ``make`` runs once per task and returns the function, so that models and
@@ -40,7 +40,7 @@ def map_slices(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
-        for piece in slices(batches):
+        for piece in slices(batches, most):
             columns = function(piece)
             if columns is not None:
                 yield pa.RecordBatch.from_arrays(

@@ -64,10 +64,11 @@ def measure_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         covered.cast("long").alias("n_repeat_words"))
 
 
-def rule_order(measured: DataFrame, rules: dict[str, str], rows: int = SAMPLE_ROWS) -> list[str]:
+def rule_order(docs: DataFrame, rules: dict[str, str], key: str, text: str,
+               rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by rejections per second on about ``rows`` sampled texts."""
-    total = measured.select(F.lit(1)).count()
-    sample = measured.sample(min(1.0, rows / max(total, 1)), seed=7).persist()
+    sampled = docs.select(key, text).sample(min(1.0, rows / max(docs.count(), 1)), seed=7)
+    sample = measure_quality(sampled, key, text).persist()
     sample.count()
     worth = {}
     for name, rule in rules.items():
@@ -85,6 +86,6 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rules = RULES if rules is None else rules
     measured = measure_quality(docs, key, text)
     verdict = F.lit(None).cast("string")
-    for name in reversed(rule_order(measured, rules)):
+    for name in reversed(rule_order(docs, rules, key, text)):
         verdict = F.when(F.expr(rules[name]), F.lit(name)).otherwise(verdict)
     return measured.withColumn("rejected_by", verdict).drop("content")

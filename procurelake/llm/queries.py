@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from procurelake.llm import (
     decontamination, language_id, line_dedup, mixing, near_duplicates, quality_rules, secret_scan,
-    token_counts, token_files)
+    substring_dedup, token_counts, token_files)
 from procurelake.session import scratch_path
 from procurelake.sources.tables import read_feed
 
@@ -111,3 +111,9 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     base = F.expr(" or ".join(f"({quality_rules.RULES[name]})" for name in quality_rules.BASE))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"), "rejected_by")
+
+
+def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents without passages of twenty or more words that occur earlier."""
+    cleaned = substring_dedup.remove_repeats(documents(spark, source_dir), size=20)
+    return cleaned.select("doc_id", "n_words", "n_removed", sha256("kept").alias("kept_sha256"))
