@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from procurelake.llm.batches import map_slices, slices, utf8
 
-CACHED = 400_000
+CACHED = 600_000
 LONGEST_CACHED = 64
 MANIFEST = "part int, name string, width int, documents long, tokens long"
 
@@ -42,32 +43,68 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 class WordEncoder:
     """Token ids of texts, by their words between ASCII white space.
 
-    The tokenizers this is for drop white space and never join characters
-    across it, so words can be encoded one by one and remembered.
+    The tokenizers this is for lower-case texts, drop white space and never join
+    letters with anything else, so words can be encoded apart from each other,
+    without closing punctuation, and remembered. New words go through the
+    tokenizer many at a time, with a mark between them.
     """
 
+    MARK = "\x01"
+    CLOSING = b".,;:!?"
+
     def __init__(self, tokenizer: str, kind: np.dtype):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.kind = Tokenizer.from_str(tokenizer), kind
+        self.mark = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
+        self.special = tuple(x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values())
         self.known: dict[bytes, bytes] = {}
 
+    def apart(self, word: str) -> bytes:
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return np.array(ids, self.kind).tobytes()
+
+    def learn(self, words: list[str]) -> list[bytes]:
+        """Ids of words that may stand side by side: without marks or special tokens."""
+        out: list[bytes] = []
+        for start in range(0, len(words), 500):
+            part = words[start:start + 500]
+            text = f" {self.MARK} ".join(part)
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
+            cuts = np.flatnonzero(ids == self.mark[0]) if len(self.mark) == 1 else ids[:0]
+            if len(cuts) == len(part) - 1:
+                ends = [*cuts.tolist(), len(ids)]
+                out += [ids[a:b].tobytes() for a, b in zip([0, *(cuts + 1).tolist()], ends, strict=True)]
+            else:
+                out += map(self.apart, part)
+        return out
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if len(self.known) > CACHED:
             self.known = {}
-        words = [text.split() for text in texts]
-        new = list(set().union(*words).difference(self.known))
-        rare = {}
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part],
-                                                     add_special_tokens=False)
-            for word, encoding in zip(part, found, strict=True):
-                ids = np.array(encoding.ids, self.kind).tobytes()
-                (self.known if len(word) <= LONGEST_CACHED else rare)[word] = ids
-        look = (lambda w: self.known[w] if w in self.known else rare[w]) if rare \
-            else self.known.__getitem__
-        return [b"".join(map(look, own)) for own in words]
+        plain = [not any(s in text or s in text.lower() for s in self.special) for text in texts]
+        words = [text.lower().split() if p else [] for text, p in zip(texts, plain, strict=True)]
+        new = set().union(*words).difference(self.known)
+        # Letters before closing punctuation are a word of their own for the tokenizer.
+        ended = {w: core for w in new if w[-1] in self.CLOSING
+                 and (core := w.rstrip(self.CLOSING)) and core.decode().isalpha()}
+        whole = list((new - ended.keys() | set(ended.values()) | {w[len(c):] for w, c in ended.items()})
+                     .difference(self.known))
+        self.known.update(zip(whole, self.learn([w.decode() for w in whole]), strict=True))
+        for word, core in ended.items():
+            self.known[word] = self.known[core] + self.known[word[len(core):]]
+        out = [b"".join(map(self.known.__getitem__, own)) if p else self.apart(text.decode())
+               for own, p, text in zip(words, plain, texts, strict=True)]
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                del self.known[word]
+        return out
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str, kind: str) -> WordEncoder:
+    """The encoder of this Python worker; tasks that run in it later find its words known."""
+    return WordEncoder(tokenizer, np.dtype(kind))
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int,
@@ -91,7 +128,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     open_folder(folder)
 
     def write(batches):
-        encoder = WordEncoder(shared.value, kind)
+        encoder = word_encoder(shared.value, kind.str)
         system, path = open_folder(folder)
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}"
