@@ -48,7 +48,7 @@ def requested_lines(feeds: RawFeeds) -> DataFrame:
     two columns here spares the line summary the tender and catalogue joins,
     which the optimizer cannot remove from the middle of a join chain."""
     return feeds.lineasproc.select(F.col("nro_sicop").cast("string").alias("nro_sicop"),
-                                   F.col("numero_linea").cast("int").alias("nro_linea"))
+                                   F.col("numero_linea").try_cast("int").alias("nro_linea"))
 
 
 def line_summary_plan(feeds: RawFeeds) -> DataFrame:
@@ -73,8 +73,8 @@ def requested_line_context(feeds: RawFeeds) -> DataFrame:
     joined = lp.join(t, F.col("lp.nro_sicop") == F.col("t.nro_sicop"), "left")
     return joined.select(
         F.col("lp.nro_sicop").cast("string").alias("nro_sicop"),
-        F.col("lp.numero_linea").cast("int").alias("nro_linea"),
-        F.col("lp.numero_partida").cast("int").alias("nro_partida"),
+        F.col("lp.numero_linea").try_cast("int").alias("nro_linea"),
+        F.col("lp.numero_partida").try_cast("int").alias("nro_partida"),
         F.col("lp.cantidad_solicitada").try_cast("double").try_cast("int")
          .alias("cantidad_solicitada"),
         F.col("lp.precio_unitario_estimado").try_cast("double").alias("precio_unitario_estimado"),
@@ -108,7 +108,7 @@ def build_table(spark: SparkSession, source_dir: str, name: str, env: str = "dev
     """Rebuild one warehouse table from raw feeds and return the saved table."""
     layer, plan = PLANS[name]
     return overwrite_table(plan(RawFeeds(spark, source_dir)), name, env=env, layer=layer,
-                           sort_by=SORT_KEYS.get(name))
+                           sort_by=SORT_KEYS.get(name), source=source_dir)
 
 
 def build_tenders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,215 +6,64 @@ report as a lazy DataFrame; see the report's builder for what it computes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from procurelake.plans import build, competition, models, network, quality, sampling, spend
 from procurelake.sources.tables import RawFeeds, overwrite_table
 
 
-def spend_by_institution(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Total awarded value per buying institution in dollars and colones."""
-    return spend.spend_by_institution(RawFeeds(spark, source_dir))
-
-
-def spend_by_sector_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Total awarded value per (cleaned) institutional sector and year."""
-    return spend.spend_by_sector_year(RawFeeds(spark, source_dir))
-
-
-def spend_by_item_class(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Total awarded value per catalogue classification of the awarded product."""
-    return spend.spend_by_item_class(RawFeeds(spark, source_dir))
-
-
-def spend_pivot_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Awarded dollars per sector, one column per year 2019 to 2024."""
-    return spend.spend_pivot_by_year(RawFeeds(spark, source_dir))
-
-
-def spend_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Awarded dollars rolled up: per (sector, institution), per sector, total."""
-    return spend.spend_rollup(RawFeeds(spark, source_dir))
-
-
-def yoy_spend_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Year-over-year change of each institution's awarded dollars."""
-    return spend.yoy_spend_growth(RawFeeds(spark, source_dir))
-
-
-def running_spend_by_institution(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cumulative awarded dollars per institution, month by month."""
-    return spend.running_spend_by_institution(RawFeeds(spark, source_dir))
-
-
-def supplier_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Herfindahl index of each institution's yearly awards among suppliers."""
-    return spend.supplier_concentration(RawFeeds(spark, source_dir))
-
-
-def top_suppliers_by_award(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The k suppliers with the largest awarded dollar value."""
-    return spend.top_suppliers_by_award(RawFeeds(spark, source_dir))
-
-
-def latest_act_version(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each award act at its highest version (exact repeats count once)."""
-    return spend.latest_act_version(RawFeeds(spark, source_dir))
-
-
-def void_rate_by_institution(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Share of (latest-version) award acts declared void, per institution."""
-    return spend.void_rate_by_institution(RawFeeds(spark, source_dir))
-
-
-def days_to_award(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Days from the close of bid reception to the first firm award."""
-    return spend.days_to_award(RawFeeds(spark, source_dir))
-
-
-def monthly_award_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per month of the firm award date: latest acts, award lines and dollars."""
-    return spend.monthly_award_volume(RawFeeds(spark, source_dir))
-
-
-def award_fill_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Requested against awarded quantity for each requested line with awards."""
-    return spend.award_fill_rate(RawFeeds(spark, source_dir))
-
-
-def multi_award_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Requested lines split among more than one awarded supplier."""
-    return spend.multi_award_lines(RawFeeds(spark, source_dir))
-
-
-def award_vs_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Awarded unit price against the estimated unit price of its line."""
-    return spend.award_vs_estimate(RawFeeds(spark, source_dir))
-
-
-def consortium_bid_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per institution: bids, consortium bids, and how many of each won."""
-    return spend.consortium_bid_share(RawFeeds(spark, source_dir))
-
-
-def benford_award_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Leading significant digit of positive award-line amounts vs Benford's law."""
-    return spend.benford_award_amounts(RawFeeds(spark, source_dir))
-
-
-def price_outliers_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Award lines priced above three times their product's median price."""
-    return spend.price_outliers_by_product(RawFeeds(spark, source_dir))
-
-
-def feed_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row count of every raw feed, repeated rows and NULLs included."""
-    return quality.feed_row_counts(RawFeeds(spark, source_dir))
-
-
-def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows, distinct rows and exact repeats of every raw feed."""
-    return quality.duplicate_rows_report(RawFeeds(spark, source_dir))
-
-
-def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per (feed, column): rows, NULL values and distinct non-NULL values."""
-    return quality.null_profile(RawFeeds(spark, source_dir))
-
-
-def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per feed relation: child rows with keys set, and how many are orphans."""
-    return quality.orphan_references(RawFeeds(spark, source_dir))
-
-
-def currency_token_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Currency tokens per feed, their canonical form and whether they match it."""
-    return quality.currency_token_audit(RawFeeds(spark, source_dir))
-
-
-def exchange_rate_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct bid and award lines whose rate cannot convert their amount."""
-    return quality.exchange_rate_anomalies(RawFeeds(spark, source_dir))
-
-
-def representative_dates_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Representatives whose mandate ends before it starts."""
-    return quality.representative_dates_check(RawFeeds(spark, source_dir))
-
-
-def bids_after_close(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bids submitted after their tender stopped receiving bids."""
-    return quality.bids_after_close(RawFeeds(spark, source_dir))
-
-
-def awards_to_ineligible_bids(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Award lines granted to bids that were not eligible or not submitted."""
-    return quality.awards_to_ineligible_bids(RawFeeds(spark, source_dir))
-
-
-def awards_without_bid_line(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Award lines that match no bid line of the same bid and line."""
-    return quality.awards_without_bid_line(RawFeeds(spark, source_dir))
-
-
-def rescued_values_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Values that failed to parse at landing, per feed and column."""
-    return quality.rescued_values_report(RawFeeds(spark, source_dir))
-
-
-def institution_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Institution names that differ only in accents, case or spacing."""
-    return quality.institution_name_variants(RawFeeds(spark, source_dir))
-
-
-def bids_per_line(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bids and distinct suppliers drawn by each requested line."""
-    return competition.bids_per_line(RawFeeds(spark, source_dir))
-
-
-def single_bid_tenders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tenders that received exactly one (distinct) bid."""
-    return competition.single_bid_tenders(RawFeeds(spark, source_dir))
-
-
-def awards_not_lowest_bid(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Awards that went to a bid while a cheaper eligible bid existed."""
-    return competition.awards_not_lowest_bid(RawFeeds(spark, source_dir))
-
-
-def bid_price_dispersion(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Spread of colones unit prices bid on each line (at least three bids)."""
-    return competition.bid_price_dispersion(RawFeeds(spark, source_dir))
-
-
-def bid_rank_per_line(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank of each bid on its line by colones value (ties share a rank)."""
-    return competition.bid_rank_per_line(RawFeeds(spark, source_dir))
-
-
-def split_purchase_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Consecutive direct purchases of one item by one institution within 30 days."""
-    return competition.split_purchase_candidates(RawFeeds(spark, source_dir))
-
-
-def officials_workload(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per official: tenders handled, their institutions, and roles held."""
-    return competition.officials_workload(RawFeeds(spark, source_dir))
-
-
-def search_tender_text(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tenders whose description contains every given word (case and accents ignored)."""
-    return competition.search_tender_text(RawFeeds(spark, source_dir))
-
-
-def supplier_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per supplier: bids, tenders and lines bid, award lines won and their value."""
-    return competition.supplier_activity(RawFeeds(spark, source_dir))
-
-
-def supplier_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First and last bid, active months and longest gap between consecutive"""
-    return competition.supplier_activity_span(RawFeeds(spark, source_dir))
+def report(builder: Callable[[RawFeeds], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """A report builder as a job over the feeds in a folder."""
+    @wraps(builder)
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return builder(RawFeeds(spark, source_dir))
+    return job
+
+
+spend_by_institution = report(spend.spend_by_institution)
+spend_by_sector_year = report(spend.spend_by_sector_year)
+spend_by_item_class = report(spend.spend_by_item_class)
+spend_pivot_by_year = report(spend.spend_pivot_by_year)
+spend_rollup = report(spend.spend_rollup)
+yoy_spend_growth = report(spend.yoy_spend_growth)
+running_spend_by_institution = report(spend.running_spend_by_institution)
+supplier_concentration = report(spend.supplier_concentration)
+top_suppliers_by_award = report(spend.top_suppliers_by_award)
+latest_act_version = report(spend.latest_act_version)
+void_rate_by_institution = report(spend.void_rate_by_institution)
+days_to_award = report(spend.days_to_award)
+monthly_award_volume = report(spend.monthly_award_volume)
+award_fill_rate = report(spend.award_fill_rate)
+multi_award_lines = report(spend.multi_award_lines)
+award_vs_estimate = report(spend.award_vs_estimate)
+consortium_bid_share = report(spend.consortium_bid_share)
+benford_award_amounts = report(spend.benford_award_amounts)
+price_outliers_by_product = report(spend.price_outliers_by_product)
+feed_row_counts = report(quality.feed_row_counts)
+duplicate_rows_report = report(quality.duplicate_rows_report)
+null_profile = report(quality.null_profile)
+orphan_references = report(quality.orphan_references)
+currency_token_audit = report(quality.currency_token_audit)
+exchange_rate_anomalies = report(quality.exchange_rate_anomalies)
+representative_dates_check = report(quality.representative_dates_check)
+bids_after_close = report(quality.bids_after_close)
+awards_to_ineligible_bids = report(quality.awards_to_ineligible_bids)
+awards_without_bid_line = report(quality.awards_without_bid_line)
+rescued_values_report = report(quality.rescued_values_report)
+institution_name_variants = report(quality.institution_name_variants)
+bids_per_line = report(competition.bids_per_line)
+single_bid_tenders = report(competition.single_bid_tenders)
+awards_not_lowest_bid = report(competition.awards_not_lowest_bid)
+bid_price_dispersion = report(competition.bid_price_dispersion)
+bid_rank_per_line = report(competition.bid_rank_per_line)
+split_purchase_candidates = report(competition.split_purchase_candidates)
+officials_workload = report(competition.officials_workload)
+search_tender_text = report(competition.search_tender_text)
+supplier_activity = report(competition.supplier_activity)
+supplier_activity_span = report(competition.supplier_activity_span)
 
 
 def tender_milestone_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -231,49 +80,15 @@ def tender_officials_flat(spark: SparkSession, source_dir: str) -> DataFrame:
     return competition.tender_officials_flat(build.tenders_plan(RawFeeds(spark, source_dir)))
 
 
-def co_bidding_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Supplier pairs bidding together on at least three tenders."""
-    return network.co_bidding_pairs(RawFeeds(spark, source_dir))
-
-
-def shared_representatives(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Supplier pairs sharing a legal representative."""
-    return network.shared_representatives(RawFeeds(spark, source_dir))
-
-
-def official_representative_conflict(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tenders where a handling official also represents a bidding supplier."""
-    return network.official_representative_conflict(RawFeeds(spark, source_dir))
-
-
-def consortium_components(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Suppliers linked directly or indirectly through consortia."""
-    return network.consortium_components(RawFeeds(spark, source_dir))
-
-
-def supplier_cobid_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Weighted PageRank of suppliers in the co-bidding network."""
-    return network.supplier_cobid_rank(RawFeeds(spark, source_dir))
-
-
-def cobid_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Supplier pairs with nearly the same set of tenders (Jaccard)."""
-    return network.cobid_similarity(RawFeeds(spark, source_dir))
-
-
-def approx_distinct_bidders_by_institution(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate distinct suppliers bidding to each institution."""
-    return sampling.approx_distinct_bidders_by_institution(RawFeeds(spark, source_dir))
-
-
-def approx_bid_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile of bid prices per product."""
-    return sampling.approx_bid_price_quantiles(RawFeeds(spark, source_dir))
-
-
-def frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Products on at least one percent of all bid lines."""
-    return sampling.frequent_products(RawFeeds(spark, source_dir))
+co_bidding_pairs = report(network.co_bidding_pairs)
+shared_representatives = report(network.shared_representatives)
+official_representative_conflict = report(network.official_representative_conflict)
+consortium_components = report(network.consortium_components)
+supplier_cobid_rank = report(network.supplier_cobid_rank)
+cobid_similarity = report(network.cobid_similarity)
+approx_distinct_bidders_by_institution = report(sampling.approx_distinct_bidders_by_institution)
+approx_bid_price_quantiles = report(sampling.approx_bid_price_quantiles)
+frequent_products = report(sampling.frequent_products)
 
 
 def audit_sample_award_lines(spark: SparkSession, source_dir: str, seed: int = 7) -> DataFrame:
@@ -281,14 +96,8 @@ def audit_sample_award_lines(spark: SparkSession, source_dir: str, seed: int = 7
     return sampling.audit_sample_award_lines(RawFeeds(spark, source_dir), seed=seed)
 
 
-def award_winner_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Win probability of every bid line, trained on non-held-out tenders."""
-    return models.award_winner_model(RawFeeds(spark, source_dir))
-
-
-def bid_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predicted log unit price of every colones bid line."""
-    return models.bid_price_model(RawFeeds(spark, source_dir))
+award_winner_model = report(models.award_winner_model)
+bid_price_model = report(models.bid_price_model)
 
 
 def supplier_segments(spark: SparkSession, source_dir: str) -> DataFrame:

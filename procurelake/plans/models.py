@@ -53,7 +53,7 @@ def award_winner_model(feeds: RawFeeds) -> DataFrame:
         .select(*keys, "price_rank")
     winners = (feeds.lineasadjudicadas.select("nro_oferta", "nro_linea").distinct()
                .withColumn("label", F.lit(1)))
-    rel = F.col("value") / F.col("best_eligible")
+    rel = F.try_divide("value", "best_eligible")
     feats = (ex.join(line_stats, line).join(ranked, keys, "left")
              .join(winners, ["nro_oferta", "nro_linea"], "left")
              .select(*keys, F.coalesce("label", F.lit(0)).alias("label"),
@@ -86,9 +86,12 @@ def bid_price_model(feeds: RawFeeds) -> DataFrame:
            .agg(F.avg(F.log("precio_unitario_estimado")).alias("log_est"),
                 F.avg(F.log1p("cantidad_solicitada")).alias("log_req")))
     prod = (rows.where(~F.col("held_out")).groupBy("codigo_producto")
-            .agg(F.avg("actual").alias("log_prod")))
+            .agg(F.sum("actual").alias("prod_sum"), F.count("actual").alias("prod_n")))
+    # A training row's own price takes no part in its product's average.
+    own = F.when(F.col("held_out"), 0).otherwise(1)
+    log_prod = F.try_divide(F.col("prod_sum") - own * F.col("actual"), F.col("prod_n") - own)
     feats = (rows.join(est, ["nro_sicop", "nro_linea"], "left")
-             .join(prod, "codigo_producto", "left")
+             .join(prod, "codigo_producto", "left").withColumn("log_prod", log_prod)
              .select("nro_oferta", "nro_sicop", "nro_linea", "held_out", "actual",
                      F.coalesce("log_est", "log_prod", F.lit(0.0)).alias("f_est"),
                      F.col("log_est").isNull().cast("double").alias("f_no_est"),

@@ -23,7 +23,7 @@ def _bidders(feeds: RawFeeds) -> DataFrame:
             .select("nro_sicop", "cedula_proveedor").distinct())
 
 
-def cobid_counts(feeds: RawFeeds, min_tenders: int) -> DataFrame:
+def cobid_counts(feeds: RawFeeds, min_tenders: int = 1) -> DataFrame:
     """(a, b, tenders): distinct tenders both suppliers bid on, a < b, for pairs
     with at least ``min_tenders`` of them. Suppliers with fewer tenders of their
     own are in no such pair and go before pairing."""

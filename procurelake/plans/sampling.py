@@ -7,7 +7,7 @@ hot group costs one small sketch per task, never its rows in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurelake.functions.expressions import COLONES
@@ -47,15 +47,13 @@ def approx_bid_price_quantiles(feeds: RawFeeds) -> DataFrame:
 def frequent_products(feeds: RawFeeds, share: float = FREQUENT_SHARE) -> DataFrame:
     """Products on at least ``share`` of all bid lines, with their counts.
 
-    One aggregation pass counts every product (map-side combined); the total
-    is the sum of those counts plus the NULL-product rows, computed from the
-    same aggregate, so the table is scanned once.
+    One aggregation pass counts every product (map-side combined). The total row
+    count comes from the files' metadata.
     """
     counts = (feeds.lineasofertadas.groupBy("codigo_producto")
               .agg(F.count(F.lit(1)).alias("rows")))
-    total = Window.partitionBy()
-    return (counts.withColumn("_n", F.sum("rows").over(total))
-            .where(F.col("codigo_producto").isNotNull() & (F.col("rows") >= share * F.col("_n")))
+    total = feeds.lineasofertadas.count()
+    return (counts.where(F.col("codigo_producto").isNotNull() & (F.col("rows") >= share * total))
             .select("codigo_producto", "rows"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from procurelake.plans import build
 from procurelake.session import lake_root
-from procurelake.sources.tables import new_version_name, read_table
+from procurelake.sources.tables import new_version_name, read_table, table_source
 
 DEFAULT_TENDER = "202100000000000"
 SUMMARY_COLUMNS = ["nro_sicop", "nro_linea", "ofertas", "adjudicadas"]
@@ -31,30 +31,35 @@ def json_records(df: DataFrame, key_cols: list[str]) -> DataFrame:
     return df.select(*key_cols, record.alias("record"))
 
 
+def saved_summary(spark: SparkSession, source_dir: str, rebuild: bool = False) -> DataFrame:
+    """The saved line summary of the feeds in ``source_dir``. It is built first if
+    the session has none of that folder, or on request when feeds have changed."""
+    if rebuild or table_source(spark, "line_summary") != source_dir:
+        build.build_line_summary(spark, source_dir)
+    return read_table(spark, "line_summary")
+
+
 def lookup_tender(spark: SparkSession, source_dir: str, key: str = DEFAULT_TENDER) -> DataFrame:
-    """Refresh the line summary from the feeds, then return one tender's rows."""
-    build.build_line_summary(spark, source_dir)
-    return lookup(read_table(spark, "line_summary"), key)
+    """One tender's rows of the saved line summary."""
+    return lookup(saved_summary(spark, source_dir), key)
 
 
 def list_line_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh the line summary, then return the whole saved table, unordered
-    and unpaged, read back from storage."""
-    build.build_line_summary(spark, source_dir)
-    return read_table(spark, "line_summary").select(*SUMMARY_COLUMNS)
+    """The whole saved line summary, unordered and unpaged."""
+    return saved_summary(spark, source_dir).select(*SUMMARY_COLUMNS)
 
 
 def export_line_summary_json(spark: SparkSession, source_dir: str,
                              out_dir: str | None = None) -> DataFrame:
-    """Refresh the line summary and export it as JSON-lines files.
+    """Export the saved line summary as JSON-lines files.
 
     Files go to ``out_dir`` (default: a new version folder under
     ``<lake>/exports/line_summary_json``);
     the returned frame holds the exported records with their keys.
     """
-    build.build_line_summary(spark, source_dir)
-    records = json_records(read_table(spark, "line_summary").select(*SUMMARY_COLUMNS),
+    records = json_records(saved_summary(spark, source_dir).select(*SUMMARY_COLUMNS),
                            ["nro_sicop", "nro_linea"])
-    target = out_dir or f"{lake_root(spark)}/exports/line_summary_json/{new_version_name()}"
+    exports = f"{lake_root(spark)}/exports/line_summary_json"
+    target = out_dir or f"{exports}/{new_version_name(spark, exports)}"
     records.select("record").write.text(target)
     return records

@@ -275,11 +275,7 @@ def benford_award_amounts(feeds: RawFeeds) -> DataFrame:
     amount = line_amount("precio_unitario_adjudicado", "cantidad_adjudicada", "descuento", "iva",
                          "otros_impuestos", "acarreos")
     amounts = feeds.lineasadjudicadas.distinct().select(amount.alias("a")).where(F.col("a") > 0)
-    exp = F.floor(F.log10("a"))
-    lead = F.floor(F.col("a") / F.pow(F.lit(10.0), exp))
-    digit = (F.when(lead >= 10, F.lit(1))
-             .when(lead < 1, F.floor(F.col("a") / F.pow(F.lit(10.0), exp - 1)))
-             .otherwise(lead)).cast("int")
+    digit = F.regexp_extract(F.col("a").cast("string"), "[1-9]", 0).cast("int")
     counts = amounts.groupBy(digit.alias("digit")).agg(F.count(F.lit(1)).alias("lines"))
     digits = feeds.lineasadjudicadas.sparkSession.range(1, 10).select(
         F.col("id").cast("int").alias("digit"))
@@ -306,7 +302,7 @@ def price_outliers_by_product(feeds: RawFeeds) -> DataFrame:
             .where(price > 3 * F.col("median"))
             .select("nro_sicop", "nro_acto", "nro_oferta", "nro_linea", "codigo_producto",
                     "tipo_moneda", price.alias("price"), "median",
-                    (price / F.col("median")).alias("ratio")))
+                    F.try_divide(price, F.col("median")).alias("ratio")))
 
 
 # --------------------------------------------------------------------------

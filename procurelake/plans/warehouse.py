@@ -104,8 +104,8 @@ def tender_lines(lineasproc: DataFrame, tenders_df: DataFrame, catalog_df: DataF
                       "left"))
     return joined.select(
         id_text("lp.nro_sicop").alias("nro_sicop"),
-        F.col("lp.numero_linea").cast("int").alias("nro_linea"),
-        F.col("lp.numero_partida").cast("int").alias("nro_partida"),
+        F.col("lp.numero_linea").try_cast("int").alias("nro_linea"),
+        F.col("lp.numero_partida").try_cast("int").alias("nro_partida"),
         to_int_truncated("lp.cantidad_solicitada").alias("cantidad_solicitada"),
         to_double("lp.precio_unitario_estimado").alias("precio_unitario_estimado"),
         F.col("lp.tipo_moneda").cast("string").alias("tipo_moneda"),
@@ -120,7 +120,7 @@ def tender_lines(lineasproc: DataFrame, tenders_df: DataFrame, catalog_df: DataF
         flag_two_valued("t.pago_adelantado_pymes", YES_TOKEN).alias("pago_adelantado_pymes"),
         F.col("t.funcionarios"),
         *[F.col(f"t.{n}").cast("string").alias(n) for n in INSTITUTION_COLUMNS],
-        *[F.col(f"t.{n}").cast("timestamp").alias(n) for n in MILESTONES],
+        *[F.col(f"t.{n}").try_cast("timestamp").alias(n) for n in MILESTONES],
         F.col("c.nombre_identificacion").cast("string").alias("nombre_identificacion"),
         F.col("c.aspectos_ambientales_sociales").cast("string")
          .alias("aspectos_ambientales_sociales"),
@@ -214,8 +214,8 @@ def award_lines(lineasadjudicadas: DataFrame, adjudicaciones: DataFrame,
     return joined.select(
         id_text("a.nro_sicop").alias("nro_sicop"),
         id_text("a.nro_acto").alias("nro_acto"),
-        F.col("a.fecha_adj_firme").cast("timestamp").alias("fecha_adj_firme"),
-        F.col("a.fecha_comunicacion").cast("timestamp").alias("fecha_comunicacion"),
+        F.col("a.fecha_adj_firme").try_cast("timestamp").alias("fecha_adj_firme"),
+        F.col("a.fecha_comunicacion").try_cast("timestamp").alias("fecha_comunicacion"),
         flag_two_valued("a.permite_recursos", AWARD_APPEAL_TRUE).alias("permite_recursos"),
         flag_two_valued("a.desierto", YES_TOKEN).alias("desierto"),
         flag_two_valued("a.es_valido", YES_TOKEN).alias("es_valido"),

@@ -33,6 +33,10 @@ FEEDS: dict[str, str] = {
 }
 
 
+#: Table property that names the folder a table was built from.
+SOURCE = "procurelake.source"
+
+
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One raw feed stored as Parquet at ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
@@ -69,46 +73,75 @@ def table_path(spark: SparkSession, env: str, layer: str, name: str) -> str:
     return f"{lake_root(spark)}/{database_name(env, layer)}/{name}"
 
 
-def new_version_name() -> str:
-    """A folder name that sorts after every earlier version."""
-    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def _folder(spark: SparkSession, path: str):
+    """File system and Hadoop path of a folder."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _folder(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def new_version_name(spark: SparkSession, path: str) -> str:
+    """A folder name that sorts after every earlier version in ``path``, also
+    when those were written by a machine whose clock is ahead."""
+    newest = max((int(d[1:21]) for d in list_dirs(spark, path) if d.startswith("v")), default=0)
+    return f"v{max(time.time_ns(), newest + 1):020d}-{uuid.uuid4().hex[:8]}"
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    versions = [d for d in list_dirs(spark, path) if d.startswith("v")]
-    return f"{path}/{versions[-1]}" if versions else None
+    """The newest version whose write was completed."""
+    for name in reversed([d for d in list_dirs(spark, path) if d.startswith("v")]):
+        fs, done = _folder(spark, f"{path}/{name}/_SUCCESS")
+        if fs.exists(done):
+            return f"{path}/{name}"
+    return None
 
 
 def overwrite_table(df: DataFrame, name: str, env: str = "dev", layer: str = "gold",
-                    sort_by: list[str] | None = None) -> DataFrame:
+                    sort_by: list[str] | None = None, source: str = "") -> DataFrame:
     """Replace table ``<env>_<layer>.<name>`` with ``df`` (rows and schema).
 
     Each rebuild is written once, as Parquet, into a new version folder, and
     the catalog entry is re-pointed to it; readers never see a half-written
     table and earlier versions stay in place for the lake's retention policy.
     The saved table is returned so callers count or read stored rows instead
-    of re-running the plan. ``sort_by`` sorts rows within each file so that
-    point lookups on that column skip row groups by their statistics.
+    of re-running the plan. ``sort_by`` gives each file a range of these columns
+    and sorts it, so that point lookups open one file and skip row groups.
+    ``source`` records what the table was built from.
     """
     spark = df.sparkSession
     db = database_name(env, layer)
-    path = f"{table_path(spark, env, layer, name)}/{new_version_name()}"
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    folder = table_path(spark, env, layer, name)
+    path = f"{folder}/{new_version_name(spark, folder)}"
+    out = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by) if sort_by else df
     out.write.parquet(path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{path}'")
-    return spark.table(f"`{db}`.`{name}`")
+    table = f"`{db}`.`{name}`"
+    stored = spark.read.parquet(path).schema
+    if spark.catalog.tableExists(f"{db}.{name}") and spark.table(table).schema == stored:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{SOURCE}' = '{source}')")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}' "
+                  f"TBLPROPERTIES ('{SOURCE}' = '{source}')")
+    return spark.table(table)
+
+
+def table_source(spark: SparkSession, name: str, env: str = "dev", layer: str = "gold") -> str | None:
+    """What a saved table was built from; None if this session does not know the table."""
+    db = database_name(env, layer)
+    if not spark.catalog.tableExists(f"{db}.{name}"):
+        return None
+    rows = spark.sql(f"SHOW TBLPROPERTIES `{db}`.`{name}`").collect()
+    return next((r.value for r in rows if r.key == SOURCE), None)
 
 
 def read_table(spark: SparkSession, name: str, env: str = "dev", layer: str = "gold") -> DataFrame:
