@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from procurelake.llm.batches import map_slices, slices, utf8
 
-CACHED = 600_000
+CACHED = 1_000_000
 LONGEST_CACHED = 64
 MANIFEST = "part int, name string, width int, documents long, tokens long"
 
@@ -64,8 +64,20 @@ class WordEncoder:
         ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return np.array(ids, self.kind).tobytes()
 
-    def learn(self, words: list[str]) -> list[bytes]:
-        """Ids of words that may stand side by side: without marks or special tokens."""
+    def learn(self, words: list[bytes]) -> list[bytes]:
+        """Ids of lower-case words without special tokens.
+
+        A word of ASCII letters is one unit to the tokenizer, so its merges apply
+        directly; others pass all its steps.
+        """
+        merge, kind = self.tokenizer.model.tokenize, self.kind
+        found = {w: np.array([t.id for t in merge(w.decode())], kind).tobytes()
+                 for w in words if w.isalpha()}
+        others = [w for w in words if w not in found]
+        found.update(zip(others, self.learn_others([w.decode() for w in others]), strict=True))
+        return [found[w] for w in words]
+
+    def learn_others(self, words: list[str]) -> list[bytes]:
         out: list[bytes] = []
         for start in range(0, len(words), 500):
             part = words[start:start + 500]
@@ -90,7 +102,7 @@ class WordEncoder:
                  and (core := w.rstrip(self.CLOSING)) and core.decode().isalpha()}
         whole = list((new - ended.keys() | set(ended.values()) | {w[len(c):] for w, c in ended.items()})
                      .difference(self.known))
-        self.known.update(zip(whole, self.learn([w.decode() for w in whole]), strict=True))
+        self.known.update(zip(whole, self.learn(whole), strict=True))
         for word, core in ended.items():
             self.known[word] = self.known[core] + self.known[word[len(core):]]
         out = [b"".join(map(self.known.__getitem__, own)) if p else self.apart(text.decode())
