@@ -17,6 +17,7 @@ import uuid
 import zlib
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 
 from procurelake.llm.batches import map_slices, slices, utf8
 
-CACHED = 1_000_000
+CACHED = 300_000
+PIECE_BYTES = 2 << 20
 LONGEST_CACHED = 64
 MANIFEST = "part int, name string, width int, documents long, tokens long"
 
@@ -93,7 +95,8 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if len(self.known) > CACHED:
-            self.known = {}
+            # Those met first are mostly the frequent ones.
+            self.known = dict(islice(self.known.items(), CACHED // 3))
         plain = [not any(s in text or s in text.lower() for s in self.special) for text in texts]
         words = [text.lower().split() if p else [] for text, p in zip(texts, plain, strict=True)]
         new = set().union(*words).difference(self.known)
@@ -146,7 +149,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}"
         total, ends, keys = 0, [], []
         with system.open_output_stream(f"{path}/{name}.ids.tmp") as out:
-            for piece in slices(batches):
+            for piece in slices(batches, PIECE_BYTES):
                 keys.append(piece.column(0))
                 for own in encoder.encode(utf8(piece.column(1))):
                     out.write(own + end)
