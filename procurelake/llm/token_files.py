@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from procurelake.llm.batches import map_slices, slices, utf8
 
-CACHED = 300_000
+CACHED = 500_000
 PIECE_BYTES = 2 << 20
 LONGEST_CACHED = 64
 MANIFEST = "part int, name string, width int, documents long, tokens long"
@@ -61,6 +61,7 @@ class WordEncoder:
         self.mark = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
         self.special = tuple(x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values())
         self.known: dict[bytes, bytes] = {}
+        self.again: set[bytes] = set()  # known words that came up in a later piece too
 
     def apart(self, word: str) -> bytes:
         ids = self.tokenizer.encode(word, add_special_tokens=False).ids
@@ -95,11 +96,14 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if len(self.known) > CACHED:
-            # Those met first are mostly the frequent ones.
-            self.known = dict(islice(self.known.items(), CACHED // 3))
+            kept = ((word, ids) for word, ids in self.known.items() if word in self.again)
+            self.known = dict(islice(kept, CACHED * 2 // 3))
+            self.again.intersection_update(self.known)
         plain = [not any(s in text or s in text.lower() for s in self.special) for text in texts]
         words = [text.lower().split() if p else [] for text, p in zip(texts, plain, strict=True)]
-        new = set().union(*words).difference(self.known)
+        distinct = set().union(*words)
+        new = distinct.difference(self.known)
+        self.again |= distinct - new
         # Letters before closing punctuation are a word of their own for the tokenizer.
         ended = {w: core for w in new if w[-1] in self.CLOSING
                  and (core := w.rstrip(self.CLOSING)) and core.decode().isalpha()}
