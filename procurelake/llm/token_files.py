@@ -114,7 +114,7 @@ class WordEncoder:
             self.known[word] = self.known[core] + self.known[word[len(core):]]
         out = [b"".join(map(self.known.__getitem__, own)) if p else self.apart(text.decode())
                for own, p, text in zip(words, plain, texts, strict=True)]
-        for word in new:
+        for word in new.union(whole):
             if len(word) > LONGEST_CACHED:
                 del self.known[word]
         return out
