@@ -2,10 +2,11 @@
 
 Strong patterns are reported wherever they match. Weak ones (a login name, a
 random-looking string, a service address) mean nothing alone: they are reported
-only where all three parts of a credential, an identifier, a secret and an
-endpoint, lie within one scope of the same text. Matches become intervals, and
-window frames over their positions join each with its neighbours in scope, so a
-text with many matches costs no more than their number.
+as parts of a credential. An identifier and a secret make one if they lie within
+scope of each other or of the same endpoint; endpoints within scope of either
+belong to it. Matches become intervals, and window frames over their positions
+join each with its neighbours in scope, so a text with many matches costs no more
+than their number.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ KINDS = {
     "endpoint": (r"\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|redis|amqps?|mongodb)://[^\s\"'<>]+",
                  0, 10, "endpoint", True),
 }
-PARTS = ("identifier", "secret", "endpoint")
 
 
 def matches(text: Column, rank: int, pattern: str, group: int) -> Column:
@@ -74,11 +74,19 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
     covered = F.coalesce(F.max(F.when(strong, F.col("end"))).over(
         here.rangeBetween(Window.unboundedPreceding, 0)) > F.col("start"), F.lit(False))
     next_strong = F.min(F.when(strong, F.col("start"))).over(here.rangeBetween(0, Window.unboundedFollowing))
-    near = here.rangeBetween(-scope, scope)
-    linked = [F.max(F.when(F.col("part") == part, True)).over(near) for part in PARTS]
-    complete = F.coalesce(linked[0] & linked[1] & linked[2], F.lit(False))
     clear = ~covered & F.coalesce(next_strong >= F.col("end"), F.lit(True))
-    judged = spans.withColumn("kept", F.col("valid") & (~F.col("weak") | (complete & clear)))
+
+    # A secret inside an identifier, or the reverse, is the same text and does not complete it.
+    before = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    endpoint = F.col("part") == "endpoint"
+    inside = F.coalesce(F.max(F.when(~endpoint, F.col("end"))).over(before) >= F.col("end"), F.lit(False))
+    near = lambda what: F.coalesce(F.max(what).over(here.rangeBetween(-scope, scope)), F.lit(False))
+    linked = (spans.withColumn("part", F.when(endpoint | ~inside, F.col("part")))
+              .withColumn("complete", near(F.col("part") == "identifier") & near(F.col("part") == "secret"))
+              .withColumn("linked", F.col("complete") | near(endpoint & F.col("complete")))
+              .withColumn("linked", F.when(endpoint, near(~endpoint & F.col("linked")))
+                          .otherwise(F.col("part").isNotNull() & F.col("linked"))))
+    judged = linked.withColumn("kept", F.col("valid") & (~F.col("weak") | (F.col("linked") & clear)))
     name = F.element_at(F.array(*map(F.lit, names)), F.col("rank") + 1)
     listed = F.struct("start", "rank", name.alias("kind"), "end", "weak")
     return (judged.groupBy("row").agg(
