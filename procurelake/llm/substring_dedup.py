@@ -11,10 +11,15 @@ depend on nothing outside. Neighbouring windows mostly share their symbol and
 travel as one row, which makes the shuffle several times smaller than one of
 single windows. Windows filed under the same symbol are then compared by their
 own hashes, and all but the first occurrence are repeats.
+
+Symbols that are very common in the corpus, such as those of a passage that many
+documents share, are never chosen. Windows without any other symbol are filed
+under their own hash. So no symbol gathers more windows than a task can hold.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +38,11 @@ TOP = np.uint64((1 << 64) - 1)
 FAR = 1 << 40
 PARSED_BYTES = 4 << 20
 HASH_BYTES = 6
+#: Symbols with about so many occurrences or more are common. They are counted in
+#: one of ``SPACING`` excerpts of the corpus, which affects only where windows meet.
+COMMON = 100_000
+EXCERPT_BYTES = 16 << 10
+SPACING = 32
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -79,13 +89,9 @@ def recompress(names: np.ndarray, low: np.ndarray, high: np.ndarray, rounds: int
     return low, high
 
 
-def file_windows(words: list[list[bytes]], size: int) -> dict[str, np.ndarray]:
-    """Rows of neighbouring windows of ``size`` words filed under the same symbol.
-
-    ``owner`` is the place of the text, ``start`` the first window's first word,
-    ``n`` the number of windows, ``key`` the symbol, ``content`` a hash of all
-    words the row covers; ``windows`` holds the hashes of all rows' windows.
-    """
+def parse(words: list[list[bytes]], size: int):
+    """(lengths, begin, ranges, low, high, value): the texts' word counts and places in
+    one sequence, its range hashes, and the symbols that fit in a window."""
     digest = xxhash.xxh3_64_intdigest
     lengths = np.array([len(own) for own in words], np.int64)
     begin = np.cumsum(lengths + 1) - lengths
@@ -100,8 +106,22 @@ def file_windows(words: list[list[bytes]], size: int) -> dict[str, np.ndarray]:
 
     usable = (high - low <= size) & (low >= 0)
     low, high = low[usable], high[usable]
-    value = ranges.hashes(low, high)
-    chosen = np.full(len(flat), TOP)
+    return lengths, begin, ranges, low, high, ranges.hashes(low, high)
+
+
+def file_windows(words: list[list[bytes]], size: int, common: np.ndarray) -> dict[str, np.ndarray]:
+    """Rows of neighbouring windows of ``size`` words filed under the same symbol,
+    which is none of the ``common`` ones.
+
+    ``owner`` is the place of the text, ``start`` the first window's first word,
+    ``n`` the number of windows, ``key`` the symbol, ``content`` a hash of all
+    words the row covers; ``windows`` holds the hashes of all rows' windows.
+    """
+    lengths, begin, ranges, low, high, value = parse(words, size)
+    if len(common):
+        rare = ~np.isin(value, common)
+        low, high, value = low[rare], high[rare], value[rare]
+    chosen = np.full(len(ranges.sums) - 1, TOP)
     for step in range(size):
         reach = low - step >= high - size
         if not reach.any():
@@ -122,19 +142,40 @@ def file_windows(words: list[list[bytes]], size: int) -> dict[str, np.ndarray]:
             "content": ranges.hashes(place[new], place[new] + n + size - 1)}
 
 
-def repeated_ranges(docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
-    """(owner, first, n): windows whose words also start earlier in the corpus, as
-    ``n`` neighbouring ones from ``first`` on.
+def common_symbols(docs: DataFrame, size: int, text: str, least: int = COMMON,
+                   spacing: int = SPACING) -> np.ndarray:
+    """Symbols with about ``least`` occurrences or more, counted in evenly spaced excerpts."""
+    def make():
+        def count(piece: pa.RecordBatch):
+            joined = b" ".join(utf8(piece.column(0)))
+            step = spacing * EXCERPT_BYTES
+            cuts = range(zlib.crc32(joined) % step - EXCERPT_BYTES, len(joined), step)
+            excerpts = [joined[max(at, 0):max(at + EXCERPT_BYTES, 0)].split() for at in cuts]
+            symbol, n = np.unique(parse(excerpts, size)[-1], return_counts=True)
+            return {"symbol": symbol.view(np.int64), "n": n}
+        return count
+
+    counts = map_slices(docs.select(text), make, "symbol long, n long", PARSED_BYTES)
+    found = counts.groupBy("symbol").agg(F.sum("n").alias("n")).where(F.col("n") * spacing >= least)
+    return np.sort(found.select("symbol").toArrow()["symbol"].to_numpy().view(np.uint64))
+
+
+def filed_windows(docs: DataFrame, size: int, key: str, text: str, common: np.ndarray) -> DataFrame:
+    """(key, owner, start, n, hashes): the rows of ``file_windows`` for all documents.
 
     Tasks settle repeats among their own rows before the shuffle, so a passage
-    that very many documents share arrives as a few rows from each task.
+    that very many documents share arrives as a few rows from each task. Settled
+    rows have no hashes.
     """
     kind = docs.schema[key].dataType.simpleString()
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def make():
+        known = shared.value
+
         def place(piece: pa.RecordBatch):
             piece = piece.take(pc.sort_indices(piece.column(0), null_placement="at_start"))
-            found = file_windows([x.split() for x in utf8(piece.column(1))], size)
+            found = file_windows([x.split() for x in utf8(piece.column(1))], size, known)
             if not len(found["n"]):
                 return None
             _, first, row = np.unique(found["content"], return_index=True, return_inverse=True)
@@ -152,6 +193,18 @@ def repeated_ranges(docs: DataFrame, size: int, key: str, text: str) -> DataFram
                     "start": found["start"], "n": found["n"], "hashes": hashes}
         return place
 
+    return map_slices(docs.select(key, text), make,
+                      f"key long, owner {kind}, start long, n long, hashes binary", PARSED_BYTES)
+
+
+def repeated_ranges(docs: DataFrame, size: int, key: str, text: str,
+                    common: np.ndarray | None = None) -> DataFrame:
+    """(owner, first, n): windows whose words also start earlier in the corpus, as
+    ``n`` neighbouring ones from ``first`` on."""
+    kind = docs.schema[key].dataType.simpleString()
+    if common is None:
+        common = common_symbols(docs, size, text)
+
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, seen = None, np.array([], np.uint64)
         for piece in slices(batches, PARSED_BYTES):
@@ -187,9 +240,7 @@ def repeated_ranges(docs: DataFrame, size: int, key: str, text: str) -> DataFram
                 pa.array(np.concatenate((start[done], where[hit[runs]]))),
                 pa.array(np.concatenate((n[done], np.diff(np.append(runs, len(hit))))))], ["owner", "first", "n"])
 
-    filed = map_slices(docs.select(key, text), make,
-                       f"key long, owner {kind}, start long, n long, hashes binary", PARSED_BYTES)
-    return (filed.repartition("key").sortWithinPartitions("key", "owner", "start")
+    return (filed_windows(docs, size, key, text, common).repartition("key").sortWithinPartitions("key", "owner", "start")
             .mapInArrow(judge, f"owner {kind}, first long, n long"))
 
 
