@@ -15,10 +15,14 @@ from procurelake.sources.tables import read_feed
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in a language the model knows; those without letters go."""
+    """Documents whose language the model can tell; only those without letters go.
+
+    If no document names its language, the model knows none, and letters alone decide.
+    """
     model = language_id.train_language_model(docs)
-    found = language_id.predict_language(docs, model)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language_id.predict_language(docs, model).where("score > 0").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,3 +29,13 @@ def test_stages(spark, tmp_path):
     assert all(passage in single[i].replace(" - ", " ") for i in changed)
     assert docs.count() >= len(mixed)
     assert sum(r.n_tokens for r in docs.collect()) == max(r.start + r.n_tokens for r in docs.collect())
+
+
+def test_readable_documents_stay_without_any_language(spark, tmp_path):
+    before = read_documents(folder := write_corpus(tmp_path, texts()))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    wanted = {i for i, t in before.items() if t and any(map(str.isalpha, t))}
+    for label in ("CAST(NULL AS string)", "'und'"):
+        unlabelled = docs.selectExpr(*(f"{label} AS lang" if c == "lang" else c for c in docs.columns))
+        kept = corpus_pipeline.keep_readable(spark, unlabelled, folder)
+        assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == wanted
