@@ -1,8 +1,10 @@
 """The corpus pipeline keeps clean documents and drops or mends the others."""
 
+import random
+
 import corpus_pipeline
 from procurelake.session import materialize
-from tests.llm.corpus import read_documents, texts, write_corpus
+from tests.llm.corpus import read_documents, texts, words, write_corpus
 
 
 def test_stages(spark, tmp_path):
@@ -39,3 +41,12 @@ def test_readable_documents_stay_without_any_language(spark, tmp_path):
         unlabelled = docs.selectExpr(*(f"{label} AS lang" if c == "lang" else c for c in docs.columns))
         kept = corpus_pipeline.keep_readable(spark, unlabelled, folder)
         assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == wanted
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(2)
+    a, b, c, d = (" ".join(words(rng, 80)) for _ in range(4))
+    rows = [(5, a), (5, a), (3, a), (None, b), (None, b), (7, c), (8, d), (8, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(a, 3), (b, None), (c, 7), (d, 8)])
