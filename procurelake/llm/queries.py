@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.llm import (
-    decontamination, language_id, line_dedup, mixing, near_duplicates, quality_rules, secret_scan,
-    substring_dedup, token_counts, token_files)
+    decontamination, filter_audit, language_id, line_dedup, mixing, near_duplicates, quality_rules,
+    secret_scan, substring_dedup, token_counts, token_files, vector_links)
 from procurelake.session import scratch_path
 from procurelake.sources.tables import read_feed
 
@@ -117,3 +117,24 @@ def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents without passages of twenty or more words that occur earlier."""
     cleaned = substring_dedup.remove_repeats(documents(spark, source_dir), size=20)
     return cleaned.select("doc_id", "n_words", "n_removed", sha256("kept").alias("kept_sha256"))
+
+
+def filter_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five common document filters remove, in every order, per language.
+
+    A: under 200 words; B: fewer than half of the words distinct; C: over three
+    percent capital letters; D: symbols of markup or code; E: repeats a text.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    return filter_audit.audit_filters(documents(spark, source_dir), {
+        "A": F.size(words) < 200,
+        "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+        "C": 100 * F.length(F.regexp_replace(text, "[^A-Z]+", "")) > 3 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }, repeated="E", labels=read_feed(spark, source_dir, "labels"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return vector_links.near_duplicate_vectors(read_feed(spark, source_dir, "embeddings"), threshold=0.9)
