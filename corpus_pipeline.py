@@ -14,6 +14,13 @@ from procurelake.session import materialize
 from procurelake.sources.tables import read_feed
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns named by number, so that new ones clash with none, and
+    the new name of each."""
+    names = {name: f"c{i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language the model can tell; only those without letters go.
 
@@ -22,7 +29,9 @@ def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     model = language_id.train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return language_id.predict_language(docs, model).where("score > 0").select(docs.columns)
+    plain, names = numbered(docs)
+    scored = language_id.predict_language(plain, model, names["text"])
+    return scored.where("score > 0").select(plain.columns).toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,12 +39,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows are told apart by a number of their own, as ids may be missing or repeated.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates.near_duplicate_groups(rows, size=4, most=4, key="_row")
-    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    first = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
-             .agg(smallest.alias("first")).select("first._row"))
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    plain, names = numbered(docs)
+    key = names["doc_id"]
+    rows = materialize(plain.withColumn("row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates.near_duplicate_groups(rows, size=4, most=4, key="row", text=names["text"])
+    smallest = F.min(F.struct(F.col(key).isNull().alias("unnamed"), key, "row"))
+    first = (groups.join(rows.select("row", key), "row").groupBy("component_id")
+             .agg(smallest.alias("first")).select("first.row"))
+    return rows.join(first, "row", "left_semi").select(plain.columns).toDF(*docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,12 +56,16 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document once, and those of smaller sources up to one and a half times."""
-    return mixing.mix_sources(docs, max_passes=queries.MAX_PASSES).select(docs.columns)
+    plain, names = numbered(docs)
+    mixed = mixing.mix_sources(plain, max_passes=queries.MAX_PASSES, key=names["doc_id"],
+                               source=names["source"], text=names["text"])
+    return mixed.select(plain.columns).toDF(*docs.columns)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The corpus as binary token files; one row for each stored document."""
-    return queries.stored_token_ids(docs)
+    """The corpus as binary token files in a random order that spreads every source and
+    all copies evenly; one row for each stored document."""
+    return queries.stored_token_ids(docs, order=mixing.shuffled_place("doc_id"))
 
 
 STAGES = [

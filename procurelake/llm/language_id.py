@@ -22,6 +22,7 @@ BITS = 16
 SIZES = (2, 3)
 TRAINING_DOCUMENTS = 20_000
 PIECE = 1 << 16
+PIECE_BYTES = 2 << 20
 
 
 def ngram_buckets(text: str, bits: int = BITS):
@@ -68,15 +69,18 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
                          bits: int = BITS) -> LanguageModel:
     """Fit the model on about ``max_documents`` labelled rows, drawn by a hash of ``key``.
 
-    Rows without a language or without letters teach nothing. With no usable
-    row the model knows no language and predicts ``und`` for everything.
+    Every language gives an equal number of them, or all that it has, so rare
+    languages are learned from large tables too. Rows without a language or
+    without letters teach nothing. With no usable row the model knows no language
+    and predicts ``und`` for everything.
     """
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    rows = usable.count()
-    if rows > max_documents:
-        ticks = 1_000_000
-        usable = usable.where(F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(ticks))
-                              < ticks * max_documents // rows)
+    sizes = dict(usable.groupBy(lang).count().toPandas().itertuples(index=False))
+    shares = {name: max_documents / len(sizes) / size for name, size in sizes.items()}
+    chosen = [F.lit(x) for name, share in shares.items() if share < 1 for x in (name, share)]
+    if chosen:
+        place = F.shiftrightunsigned(F.xxhash64(F.col(key).cast("string")), 1) / F.lit(2.0 ** 63)
+        usable = usable.where(place < F.coalesce(F.create_map(*chosen)[F.col(lang)], F.lit(1.0)))
 
     def make():
         def count(piece: pa.RecordBatch):
@@ -125,20 +129,24 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     ``und`` with score 0; otherwise the score is the posterior probability of
     the predicted language.
     """
-    kept = docs.select(*(keep if keep is not None else
-                         [docs[c] for c in docs.columns if c not in ("lang_pred", "score")]),
-                       docs[text].alias("_scored_text"))
+    if keep is None:
+        keep = [docs[c] for c in docs.columns if c not in ("lang_pred", "score")]
+    kept = docs.select(*keep)
+    names = kept.columns
+    if text in names:
+        place = names.index(text)
+    else:
+        kept, place = docs.select(*keep, docs[text].alias("_scored_text")), len(names)
+    schema = kept.select(names).schema.add("lang_pred", "string").add("score", "double")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = kept.columns[:-1]
 
     def make():
         known = shared.value
 
         def score(piece: pa.RecordBatch):
-            found = [known.predict(value) for value in piece.column(len(names)).to_pylist()]
+            found = [known.predict(value.as_py()) for value in piece.column(place)]
             return {name: piece.column(i) for i, name in enumerate(names)} | {
                 "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]}
         return score
 
-    schema = kept.drop("_scored_text").schema.add("lang_pred", "string").add("score", "double")
-    return map_slices(kept, make, schema)
+    return map_slices(kept, make, schema, PIECE_BYTES)

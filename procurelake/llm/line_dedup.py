@@ -6,13 +6,15 @@ then are what they would be had those documents never been there. Beside the
 counts lie sharded cuckoo filters with the lines that currently reach the
 threshold. They are small, are updated by the lines whose status changed, and
 let tasks recognise nearly all harmless lines where the text is read. Only the
-remaining lines are compared with the exact counts.
+remaining lines are compared with the exact counts. If the filters outgrow what a
+task may hold, the documents are read once for each group of shards.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -148,11 +150,20 @@ class LineIndex:
 
     def _frequent_lines(self, docs: DataFrame, key: str, text: str) -> DataFrame:
         """(owner, lines): for each document that has any, its frequent lines' keys."""
-        tables = None
-        if self.shards * SHARD_BUCKETS * cuckoo.SLOTS * 2 <= FILTER_BYTES:
-            tables = np.zeros((self.shards, SHARD_BUCKETS, cuckoo.SLOTS), np.uint16)
-            for row in self.filters().toLocalIterator():
-                tables[row.shard] = np.frombuffer(row.slots, np.uint16).reshape(tables.shape[1:])
+        kind = docs.schema[key].dataType.simpleString()
+        group = max(1, FILTER_BYTES // (SHARD_BUCKETS * cuckoo.SLOTS * 2))
+        lines = reduce(DataFrame.unionAll, (
+            map_slices(docs.select(key, text), self._line_search(first, min(first + group, self.shards)),
+                       f"owner {kind}, hi long, lo long") for first in range(0, self.shards, group)))
+        digest = F.unhex(F.concat(*(F.lpad(F.hex(c), 16, "0") for c in ("hi", "lo"))))
+        return (lines.join(self.frequent(), ["hi", "lo"]).groupBy("owner")
+                .agg(F.collect_set(digest).alias("lines")))
+
+    def _line_search(self, first: int, end: int):
+        """Finds the lines that the filters of shards ``first`` to ``end`` let through."""
+        tables = np.zeros((end - first, SHARD_BUCKETS, cuckoo.SLOTS), np.uint16)
+        for row in self.filters().where(F.col("shard").between(first, end - 1)).toLocalIterator():
+            tables[row.shard - first] = np.frombuffer(row.slots, np.uint16).reshape(tables.shape[1:])
         shared, shards = self.spark.sparkContext.broadcast(tables), self.shards
 
         def make():
@@ -163,17 +174,13 @@ class LineIndex:
                        for x in piece.column(1).cast(pa.binary()).to_pylist()]
                 hi, lo = key_columns([k for keys in own for k in keys])
                 row = np.repeat(np.arange(len(own)), [len(keys) for keys in own])
-                if filters is not None:
-                    may = cuckoo.contains(filters, hi % shards, lo.view(np.uint64))
-                    hi, lo, row = hi[may], lo[may], row[may]
-                return {"owner": piece.column(0).take(pa.array(row)), "hi": hi, "lo": lo}
+                shard = hi % shards - first
+                here = (shard >= 0) & (shard < len(filters))
+                hi, lo, row, shard = hi[here], lo[here], row[here], shard[here]
+                may = cuckoo.contains(filters, shard, lo.view(np.uint64))
+                return {"owner": piece.column(0).take(pa.array(row[may])), "hi": hi[may], "lo": lo[may]}
             return look
-
-        kind = docs.schema[key].dataType.simpleString()
-        lines = map_slices(docs.select(key, text), make, f"owner {kind}, hi long, lo long")
-        digest = F.unhex(F.concat(*(F.lpad(F.hex(c), 16, "0") for c in ("hi", "lo"))))
-        return (lines.join(self.frequent(), ["hi", "lo"]).groupBy("owner")
-                .agg(F.collect_set(digest).alias("lines")))
+        return make
 
 
 def update_filter(old: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:

@@ -29,6 +29,15 @@ def order_hash(key: Column, epoch: Column, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(key, epoch, F.lit(seed)), 1)
 
 
+def shuffled_place(key: str, seed: int = 11) -> Column:
+    """A place for every row of a stored mixture, copies of a document included.
+
+    Places are independent of each other, so any stretch of the rows in their order
+    has about the mixture's weights, and copies lie apart.
+    """
+    return order_hash(F.col(key), F.monotonically_increasing_id(), seed)
+
+
 def word_count(text: Column) -> Column:
     return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")).cast("long")
 

@@ -54,9 +54,9 @@ def token_id_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored_token_ids(documents(spark, source_dir))
 
 
-def stored_token_ids(docs: DataFrame) -> DataFrame:
+def stored_token_ids(docs: DataFrame, order: Column | None = None) -> DataFrame:
     folder = scratch_path(docs.sparkSession, "token-files")
-    files = token_files.write_token_files(docs, tokenizer("word_bpe_49k.json"), folder, end_id=2)
+    files = token_files.write_token_files(docs, tokenizer("word_bpe_49k.json"), folder, end_id=2, order=order)
     return token_files.read_token_files(files, folder, "ids_crc32 long", token_files.checksum
                                         ).withColumnRenamed("key", "doc_id")
 

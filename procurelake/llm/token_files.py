@@ -13,6 +13,7 @@ or a repeated task leaves no trace in the corpus.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Callable
@@ -23,14 +24,16 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from procurelake.llm.batches import map_slices, slices, utf8
 
 CACHED = 500_000
 PIECE_BYTES = 2 << 20
 LONGEST_CACHED = 64
+RANGE_BYTES = 8 << 20
 MANIFEST = "part int, name string, width int, documents long, tokens long"
 
 
@@ -42,8 +45,22 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return system, path
 
 
-class WordEncoder:
-    """Token ids of texts, by their words between ASCII white space.
+class TextEncoder:
+    """Token ids of texts as the tokenizer gives them, each text encoded whole."""
+
+    def __init__(self, tokenizer: Tokenizer, kind: np.dtype):
+        self.tokenizer, self.kind = tokenizer, kind
+
+    def apart(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, self.kind).tobytes()
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        return [self.apart(text.decode()) for text in texts]
+
+
+class WordEncoder(TextEncoder):
+    """The same ids, by words between ASCII white space.
 
     The tokenizers this is for lower-case texts, drop white space and never join
     letters with anything else, so words can be encoded apart from each other,
@@ -53,19 +70,22 @@ class WordEncoder:
 
     MARK = "\x01"
     CLOSING = b".,;:!?"
-
-    def __init__(self, tokenizer: str, kind: np.dtype):
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.kind = Tokenizer.from_str(tokenizer), kind
+    #: Words of Latin letters that are still nothing but letters once lower-cased, which
+    #: for instance a capital dotted I is not.
+    LETTERS = re.compile("[a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u01c3]+")
+    PROBES = ("The Cat  sat\n on\tThe mat.", "Don't e-mail 3.5% (OF) It, now!? \x0b A\x0cb", "\r\n ÀÉ Über-Maß; x_y  ",
+              "a", " a", "aB cD, ef: gh", "don 't we 'll 12 34 ...")
+
+    def __init__(self, tokenizer: Tokenizer, kind: np.dtype):
+        super().__init__(tokenizer, kind)
         self.mark = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
         self.special = tuple(x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values())
         self.known: dict[bytes, bytes] = {}
         self.again: set[bytes] = set()  # known words that came up in a later piece too
 
-    def apart(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, self.kind).tobytes()
+    def suits(self) -> bool:
+        """Whether this tokenizer works word by word, judged by texts that others read differently."""
+        return self.encode([p.encode() for p in self.PROBES]) == [self.apart(p) for p in self.PROBES]
 
     def learn(self, words: list[bytes]) -> list[bytes]:
         """Ids of lower-case words without special tokens.
@@ -106,7 +126,7 @@ class WordEncoder:
         self.again |= distinct - new
         # Letters before closing punctuation are a word of their own for the tokenizer.
         ended = {w: core for w in new if w[-1] in self.CLOSING
-                 and (core := w.rstrip(self.CLOSING)) and core.decode().isalpha()}
+                 and self.LETTERS.fullmatch((core := w.rstrip(self.CLOSING)).decode())}
         whole = list((new - ended.keys() | set(ended.values()) | {w[len(c):] for w, c in ended.items()})
                      .difference(self.known))
         self.known.update(zip(whole, self.learn(whole), strict=True))
@@ -121,23 +141,23 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer: str, kind: str) -> WordEncoder:
+def text_encoder(tokenizer: str, kind: str) -> TextEncoder:
     """The encoder of this Python worker; tasks that run in it later find its words known."""
-    return WordEncoder(tokenizer, np.dtype(kind))
+    own = Tokenizer.from_str(tokenizer)
+    words = WordEncoder(own, np.dtype(kind))
+    return words if words.suits() else TextEncoder(own, np.dtype(kind))
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int,
-                      key: str = "doc_id", text: str = "text") -> DataFrame:
+                      key: str = "doc_id", text: str = "text", order: Column | None = None) -> DataFrame:
     """Write the corpus' token files to ``folder`` and return their manifest.
 
     ``folder`` must be storage that all executors share. Documents are in
-    ascending ``key`` order; each ends with ``end_id``. NULL and empty texts
+    ascending order of ``order``, by default of ``key``; each ends with ``end_id``. NULL and empty texts
     consist of that id alone. The manifest has a row for each file: ``part``,
     ``name``, ``width`` (bytes an id), ``documents``, ``tokens`` and ``base``
     (ids in all earlier files).
     """
-    from tokenizers import Tokenizer
-
     with open(tokenizer_path, encoding="utf-8") as file:
         content = file.read()
     ids = max(Tokenizer.from_str(content).get_vocab_size(with_added_tokens=True), end_id + 1)
@@ -147,7 +167,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     open_folder(folder)
 
     def write(batches):
-        encoder = word_encoder(shared.value, kind.str)
+        encoder = text_encoder(shared.value, kind.str)
         system, path = open_folder(folder)
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}"
@@ -175,7 +195,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
             "width": pa.array([kind.itemsize], pa.int32()),
             "documents": [len(ends)], "tokens": [total]})
 
-    ordered = docs.select(key, text).repartitionByRange(key).sortWithinPartitions(key)
+    place = F.col(key) if order is None else order
+    ordered = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"), place.alias("place"))
+               .repartitionByRange("place").sortWithinPartitions("place").select("key", "text"))
     manifest = f"{folder.rstrip('/')}/manifest-{uuid.uuid4().hex[:12]}"
     ordered.mapInArrow(write, MANIFEST).write.parquet(manifest)
     files = docs.sparkSession.read.schema(MANIFEST).parquet(manifest)
@@ -183,12 +205,20 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     return files.withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
 
 
-def mapped(system: fs.FileSystem, path: str, kind: str) -> np.ndarray:
-    """A file of integers: memory-mapped where the file system is local, else read."""
-    if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(path, kind, "r")
-    with system.open_input_file(path) as file:
-        return np.frombuffer(file.read(), kind)
+class IntegerFile:
+    """A file of integers, read from front to back: memory-mapped on a local file
+    system, else fetched range by range."""
+
+    def __init__(self, system: fs.FileSystem, path: str, kind: str):
+        self.kind, self.at = np.dtype(kind), 0
+        self.mapped = np.memmap(path, kind, "r") if isinstance(system, fs.LocalFileSystem) else None
+        self.stream = None if self.mapped is not None else system.open_input_stream(path, buffer_size=RANGE_BYTES)
+
+    def take(self, count: int) -> np.ndarray:
+        self.at += count
+        if self.mapped is not None:
+            return self.mapped[self.at - count:self.at]
+        return np.frombuffer(self.stream.read(count * self.kind.itemsize), self.kind)
 
 
 def read_token_files(manifest: DataFrame, folder: str, columns: str,
@@ -202,15 +232,15 @@ def read_token_files(manifest: DataFrame, folder: str, columns: str,
             out: dict[str, list] = {"key": [], "start": [], "n_tokens": []}
             for row in piece.to_pylist():
                 file = f"{path}/{row['name']}"
-                ids = mapped(system, f"{file}.ids", f"<u{row['width']}")
-                ends = mapped(system, f"{file}.offsets", "<u8")
+                ids = IntegerFile(system, f"{file}.ids", f"<u{row['width']}")
+                ends = IntegerFile(system, f"{file}.offsets", "<u8").take(row["documents"])
                 with system.open_input_file(f"{file}.keys") as source:
                     out["key"] += pa.ipc.open_file(source).read_all()["key"].to_pylist()
                 at = 0
                 for stop in ends.tolist():
                     out["start"].append(row["base"] + at)
                     out["n_tokens"].append(stop - at)
-                    for name, value in describe(ids[at:stop]).items():
+                    for name, value in describe(ids.take(stop - at)).items():
                         out.setdefault(name, []).append(value)
                     at = stop
             return out

@@ -50,3 +50,17 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted((r.text, r.doc_id) for r in kept) == sorted([(a, 3), (b, None), (c, 7), (d, 8)])
+
+
+def test_columns_of_any_name_keep_their_values(spark, tmp_path):
+    folder = write_corpus(tmp_path, texts()[:20], ["no such words in any of the documents of this corpus"])
+    names = ["score", "lang_pred", "row", "_row", "mix_pass", "mix_position", "_mix", "hits", "n_words", "bits", "key"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for name in names:
+        docs = docs.selectExpr("*", f"concat('{name} of ', doc_id) AS {name}")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        columns = docs.columns
+        docs = materialize(stage(spark, docs, folder))
+        assert docs.columns == columns
+    rows = docs.collect()
+    assert rows and all(r[name] == f"{name} of {r.doc_id}" for r in rows for name in names)
