@@ -51,12 +51,16 @@ def requested_lines(feeds: RawFeeds) -> DataFrame:
                                    F.col("numero_linea").try_cast("int").alias("nro_linea"))
 
 
+def bid_rows(feeds: RawFeeds) -> DataFrame:
+    return W.bid_line_rows(feeds.ofertas, feeds.lineasofertadas)
+
+
 def line_summary_plan(feeds: RawFeeds) -> DataFrame:
-    return W.line_summary(requested_lines(feeds), bid_lines_plan(feeds), award_lines_plan(feeds))
+    return W.line_summary(requested_lines(feeds), bid_rows(feeds), award_lines_plan(feeds))
 
 
 def amount_ledger_plan(feeds: RawFeeds) -> DataFrame:
-    return W.amount_ledger(award_lines_plan(feeds), bid_lines_plan(feeds))
+    return W.amount_ledger(award_lines_plan(feeds), bid_rows(feeds))
 
 
 def requested_line_context(feeds: RawFeeds) -> DataFrame:

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelake.plans import build
 from procurelake.session import lake_root
-from procurelake.sources.tables import new_version_name, read_table, table_source
+from procurelake.sources.tables import new_version_name, read_table
 
 DEFAULT_TENDER = "202100000000000"
 SUMMARY_COLUMNS = ["nro_sicop", "nro_linea", "ofertas", "adjudicadas"]
@@ -31,34 +30,25 @@ def json_records(df: DataFrame, key_cols: list[str]) -> DataFrame:
     return df.select(*key_cols, record.alias("record"))
 
 
-def saved_summary(spark: SparkSession, source_dir: str, rebuild: bool = False) -> DataFrame:
-    """The saved line summary of the feeds in ``source_dir``. It is built first if
-    the session has none of that folder, or on request when feeds have changed."""
-    if rebuild or table_source(spark, "line_summary") != source_dir:
-        build.build_line_summary(spark, source_dir)
-    return read_table(spark, "line_summary")
+def saved_summary(spark: SparkSession, env: str = "dev") -> DataFrame:
+    """The newest saved line summary of an environment. Reading it builds and writes
+    nothing; an environment that was never refreshed raises an error."""
+    return read_table(spark, "line_summary", env).select(*SUMMARY_COLUMNS)
 
 
-def lookup_tender(spark: SparkSession, source_dir: str, key: str = DEFAULT_TENDER) -> DataFrame:
+def lookup_tender(spark: SparkSession, key: str = DEFAULT_TENDER, env: str = "dev") -> DataFrame:
     """One tender's rows of the saved line summary."""
-    return lookup(saved_summary(spark, source_dir), key)
+    return lookup(saved_summary(spark, env), key)
 
 
-def list_line_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole saved line summary, unordered and unpaged."""
-    return saved_summary(spark, source_dir).select(*SUMMARY_COLUMNS)
-
-
-def export_line_summary_json(spark: SparkSession, source_dir: str,
-                             out_dir: str | None = None) -> DataFrame:
+def export_line_summary_json(spark: SparkSession, env: str = "dev", out_dir: str | None = None) -> DataFrame:
     """Export the saved line summary as JSON-lines files.
 
     Files go to ``out_dir`` (default: a new version folder under
     ``<lake>/exports/line_summary_json``);
     the returned frame holds the exported records with their keys.
     """
-    records = json_records(saved_summary(spark, source_dir).select(*SUMMARY_COLUMNS),
-                           ["nro_sicop", "nro_linea"])
+    records = json_records(saved_summary(spark, env), ["nro_sicop", "nro_linea"])
     exports = f"{lake_root(spark)}/exports/line_summary_json"
     target = out_dir or f"{exports}/{new_version_name(spark, exports)}"
     records.select("record").write.text(target)

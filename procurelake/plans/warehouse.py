@@ -150,9 +150,9 @@ def supplier_lists(representantes: DataFrame, consorcios: DataFrame) -> DataFram
     return reps.join(cons, "cedula_proveedor", "full")
 
 
-def bid_lines(ofertas: DataFrame, lineasofertadas: DataFrame, representantes: DataFrame,
-              consorcios: DataFrame) -> DataFrame:
-    """Bids with their lines, the bidder's representatives and consortia.
+def bid_line_rows(ofertas: DataFrame, lineasofertadas: DataFrame) -> DataFrame:
+    """Bids with their lines, as in ``bid_lines`` but without the bidder's lists: all
+    that tables about lines and amounts need.
 
     Exact repeated bid headers count once (deduplicated before the rescue
     columns are dropped); bid-line repeats are kept; a bid with no line gives
@@ -168,8 +168,6 @@ def bid_lines(ofertas: DataFrame, lineasofertadas: DataFrame, representantes: Da
     if clash:
         raise ValueError(f"bid headers and bid lines share non-key columns: {sorted(clash)}")
     bids = headers.join(lines, key, "left")
-    with_lists = bids.join(supplier_lists(representantes, consorcios), "cedula_proveedor", "left")
-
     typed = {
         "cedula_proveedor": id_text("cedula_proveedor"),
         "nro_oferta": id_text("nro_oferta"),
@@ -182,9 +180,18 @@ def bid_lines(ofertas: DataFrame, lineasofertadas: DataFrame, representantes: Da
     }
     header_cols = ["cedula_proveedor"] + [c for c in headers.columns if c != "cedula_proveedor"]
     line_cols = [c for c in lines.columns if c not in key]
-    list_cols = ["lista_de_representantes", "lista_de_consorcios_del_proveedor"]
-    return with_lists.select(*[typed.get(c, F.col(c)).alias(c)
-                               for c in header_cols + line_cols + list_cols])
+    return bids.select(*[typed.get(c, F.col(c)).alias(c) for c in header_cols + line_cols])
+
+
+def bid_lines(ofertas: DataFrame, lineasofertadas: DataFrame, representantes: DataFrame,
+              consorcios: DataFrame) -> DataFrame:
+    """Bids with their lines, the bidder's representatives and consortia (NULL lists
+    for a bidder with neither)."""
+    rows = bid_line_rows(ofertas, lineasofertadas)
+    lists = supplier_lists(representantes, consorcios).withColumn(
+        "cedula_proveedor", id_text("cedula_proveedor"))
+    return rows.join(lists, "cedula_proveedor", "left").select(
+        *rows.columns, "lista_de_representantes", "lista_de_consorcios_del_proveedor")
 
 
 def consortium_members(consorcios: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from procurelake.session import lake_root
 
-# The twelve procurement feeds, with the field separator of their CSV form.
+# The feeds of tenders, bids and awards, with the field separator of their CSV form.
 FEEDS: dict[str, str] = {
     "procedimientos": ",",
     "funcionariorol": ",",
@@ -31,6 +31,12 @@ FEEDS: dict[str, str] = {
     "adjudicaciones": ",",
     "lineasadjudicadas": ",",
 }
+# Master data that reports look suppliers and catalogue classes up in.
+MASTER_FEEDS: dict[str, str] = {
+    "jerarquiaclasificacionbs": ",",
+    "proveedores": ";",
+}
+ALL_FEEDS = FEEDS | MASTER_FEEDS
 
 
 #: Table property that names the folder a table was built from.
@@ -55,7 +61,7 @@ class RawFeeds:
     _cache: dict = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in FEEDS:
+        if name.startswith("_") or name not in ALL_FEEDS:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_feed(self.spark, self.source_dir, name)
@@ -135,23 +141,10 @@ def overwrite_table(df: DataFrame, name: str, env: str = "dev", layer: str = "go
     return spark.table(table)
 
 
-def table_source(spark: SparkSession, name: str, env: str = "dev", layer: str = "gold") -> str | None:
-    """What a saved table was built from; None if this session does not know the table."""
-    db = database_name(env, layer)
-    if not spark.catalog.tableExists(f"{db}.{name}"):
-        return None
-    rows = spark.sql(f"SHOW TBLPROPERTIES `{db}`.`{name}`").collect()
-    return next((r.value for r in rows if r.key == SOURCE), None)
-
-
 def read_table(spark: SparkSession, name: str, env: str = "dev", layer: str = "gold") -> DataFrame:
-    """A saved warehouse table; a session that does not know it yet registers
-    the newest version found in the lake."""
-    db = database_name(env, layer)
-    if not spark.catalog.tableExists(f"{db}.{name}"):
-        path = latest_version(spark, table_path(spark, env, layer, name))
-        if path is None:
-            raise FileNotFoundError(f"table {db}.{name} has never been written")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-        spark.sql(f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{path}'")
-    return spark.table(f"`{db}`.`{name}`")
+    """The newest version of a saved warehouse table, as found in the lake. Nothing is
+    registered or written, so any session can read any environment."""
+    path = latest_version(spark, table_path(spark, env, layer, name))
+    if path is None:
+        raise FileNotFoundError(f"table {database_name(env, layer)}.{name} has never been written")
+    return spark.read.parquet(path)

@@ -13,13 +13,13 @@ from collections import Counter
 import duckdb
 import numpy as np
 
-from procurelake.sources.tables import FEEDS
+from procurelake.sources.tables import ALL_FEEDS
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in FEEDS:
+    for name in ALL_FEEDS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     return con
 

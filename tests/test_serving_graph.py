@@ -8,14 +8,15 @@ from procurelake.operators.graph import comembership_pagerank, connected_compone
 from procurelake.plans import build, serving
 
 
-def test_lookup_reads_the_saved_summary(spark, sf001, monkeypatch):
-    summary = serving.saved_summary(spark, sf001, rebuild=True)
-    monkeypatch.setattr(build, "build_line_summary", lambda *_: pytest.fail("rebuilt"))
+def test_lookup_reads_the_saved_summary(spark, sf001):
+    summary = build.build_table(spark, sf001, "line_summary", "served")
     expected = summary.where(summary.nro_sicop == serving.DEFAULT_TENDER).count()
-    assert serving.lookup_tender(spark, sf001).count() == expected > 0
-    assert serving.lookup_tender(spark, sf001, "1 OR 1=1").count() == 0
-    assert serving.list_line_summary(spark, sf001).count() == summary.count()
-    row = serving.export_line_summary_json(spark, sf001).first()
+    assert serving.lookup_tender(spark, env="served").count() == expected > 0
+    assert serving.lookup_tender(spark, "1 OR 1=1", "served").count() == 0
+    assert serving.saved_summary(spark, "served").count() == summary.count()
+    with pytest.raises(FileNotFoundError):
+        serving.lookup_tender(spark, env="never_built")
+    row = serving.export_line_summary_json(spark, "served").first()
     record = json.loads(row.record)
     assert list(record) == serving.SUMMARY_COLUMNS and record["nro_sicop"] == row.nro_sicop
     assert record["ofertas"] is None or isinstance(record["ofertas"], list)
