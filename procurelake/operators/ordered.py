@@ -93,3 +93,16 @@ def previous_within(df: DataFrame, keys: list[str], order: list[str], carry: lis
 def struct_min(*cols: str | Column) -> Column:
     """Smallest struct of the given columns (lexicographic), for arg-min picks."""
     return F.min(F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols]))
+
+
+def nearest_known(df: DataFrame, order: str, value: str) -> DataFrame:
+    """``df`` with NULLs in ``value`` replaced by the value of the nearest earlier row
+    that has one, or else of the nearest later row.
+
+    For calendars and the like: ``df`` has one row for each value of ``order`` and is
+    small enough to be put in order by one task.
+    """
+    earlier = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    later = Window.orderBy(order).rowsBetween(0, Window.unboundedFollowing)
+    return df.withColumn(value, F.coalesce(F.last(value, ignorenulls=True).over(earlier),
+                                           F.first(value, ignorenulls=True).over(later)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurelake.functions.expressions import (
-    COLONES, days_between, fold_accents, line_amount, total_colones,
+    COLONES, YES_TOKEN, days_between, fold_accents, line_amount, money_columns, total_colones,
 )
 from procurelake.operators.ordered import previous_within, rank_within, struct_min
 from procurelake.plans.quality import is_eligible
@@ -333,3 +333,40 @@ SELECT t.cedula_proveedor, min(t) AS first_bid, max(t) AS last_bid,
        (SELECT max(gap) FROM g WHERE g.cedula_proveedor = t.cedula_proveedor) AS longest_gap_days
 FROM t GROUP BY 1
 """
+
+
+def small_firm_participation(feeds: RawFeeds) -> DataFrame:
+    """How much firms of each size bid and win, with and without advance payment.
+
+    Sizes are compared without case and edge spaces; a supplier without master data
+    has an unknown (NULL) size. A tender pays small firms in advance only if its token
+    is exactly 'Y'. Bids and award lines are counted once however often they repeat.
+    """
+    sizes = feeds.proveedores.select("cedula_proveedor", F.lower(F.trim("tamano_proveedor")).alias("size"))
+    prepaid = feeds.procedimientos.select(
+        "nro_sicop", (F.col("pago_adelantado_pymes").eqNullSafe(YES_TOKEN)).alias("prepaid"))
+    won = (feeds.lineasadjudicadas.distinct().where("nro_oferta is not null")
+           .select("nro_oferta", money_columns("precio_unitario_adjudicado", "cantidad_adjudicada")["total_dolar"]
+                   .alias("usd"))
+           .groupBy("nro_oferta").agg(F.sum("usd").alias("usd"), F.lit(1).alias("won")))
+    bids = feeds.ofertas.select("nro_oferta", "nro_sicop", "cedula_proveedor").distinct()
+    return (bids.join(sizes, "cedula_proveedor", "left").join(prepaid, "nro_sicop", "left").join(won, "nro_oferta", "left")
+            .groupBy("size", F.coalesce("prepaid", F.lit(False)).alias("prepaid"))
+            .agg(F.countDistinct("cedula_proveedor").alias("suppliers"), F.count("*").alias("bids"),
+                 F.count("won").alias("winning_bids"), F.sum("usd").alias("usd")))
+
+
+SMALL_FIRM_PARTICIPATION_SQL = """
+WITH won AS (
+  SELECT nro_oferta, sum(CASE WHEN tipo_moneda = 'CRC' THEN amount / nullif(tipo_cambio_dolar, 0) ELSE amount END) AS usd
+  FROM (SELECT DISTINCT *, precio_unitario_adjudicado * cantidad_adjudicada - descuento + iva + otros_impuestos
+               + acarreos AS amount FROM lineasadjudicadas)
+  GROUP BY nro_oferta)
+SELECT lower(trim(tamano_proveedor)) AS size, coalesce(pago_adelantado_pymes = 'Y', false) AS prepaid,
+       count(DISTINCT b.cedula_proveedor) AS suppliers, count(*) AS bids, count(w.nro_oferta) AS winning_bids,
+       sum(usd) AS usd
+FROM (SELECT DISTINCT nro_oferta, nro_sicop, cedula_proveedor FROM ofertas) b
+LEFT JOIN proveedores USING (cedula_proveedor) LEFT JOIN procedimientos USING (nro_sicop)
+LEFT JOIN won w USING (nro_oferta)
+GROUP BY ALL
+"""

@@ -11,7 +11,8 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelake.plans import build, competition, models, network, quality, sampling, spend
+from procurelake.plans import (
+    build, competition, models, network, people, prices, quality, records, sampling, spend)
 from procurelake.sources.tables import RawFeeds, overwrite_table
 
 
@@ -64,6 +65,12 @@ officials_workload = report(competition.officials_workload)
 search_tender_text = report(competition.search_tender_text)
 supplier_activity = report(competition.supplier_activity)
 supplier_activity_span = report(competition.supplier_activity_span)
+small_firm_participation = report(competition.small_firm_participation)
+procurement_price_index = report(prices.procurement_price_index)
+repair_exchange_rates = report(prices.repair_exchange_rates)
+procurement_event_log = report(records.procurement_event_log)
+publish_tender_records = report(records.publish_tender_records)
+publish_pseudonymized_people = report(people.publish_pseudonymized_people)
 
 
 def tender_milestone_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,10 +23,14 @@ def lookup(summary: DataFrame, key: str) -> DataFrame:
     return summary.where(F.col("nro_sicop") == F.lit(str(key)))
 
 
+#: How exported records write times: UTC, to the microsecond.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def json_records(df: DataFrame, key_cols: list[str]) -> DataFrame:
     """Rows as JSON objects: keys in column order, arrays as lists, NULLs
     written as explicit ``null`` rather than omitted."""
-    record = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    record = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false", **JSON_TIMES})
     return df.select(*key_cols, record.alias("record"))
 
 
