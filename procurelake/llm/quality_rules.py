@@ -1,31 +1,30 @@
 """Heuristic quality rules, applied as a short-circuit cascade.
 
-Every rule is a plain DataFrame condition. Their cost and the share of texts
-each rejects are measured on a sample; the rules then run in order of rejections
-per cost, and a text meets no further rule once one has rejected it. The order
-changes how long a scan takes, never its result.
+Every rule is a plain DataFrame condition. A sample shows the share of texts that
+each rejects and how many characters it reads; the rules then run in order of
+rejections per cost, and a text meets no further rule once one has rejected it. So
+rules that read the text again only do so where no cheaper rule has spoken. The
+sample depends on the documents alone, and so does the order.
 """
 
 from __future__ import annotations
 
-import time
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = r"[\x20\x09-\x0D]+"
 SAMPLE_ROWS = 2_000
 
 #: Conditions on ``measure_quality``'s columns and ``content`` that reject a text.
-RULES: dict[str, Column | str] = {
+RULES: dict[str, str] = {
     "too few words": "n_words < 50",
     "repetitive": "100 * n_repeat_words > 50 * n_words",
     "word length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
     "symbols": "10 * n_symbols > n_words",
     "repeated lines": "2 * n_dup_lines > n_lines",
     "few letters": r"2 * length(regexp_replace(content, '[^\\p{L}]+', '')) < word_chars",
-    "bullets": r"10 * size(regexp_extract_all(content, '(?m)^\\s*[-*•]', 0)) > 9 * n_lines",
-    "cut lines": r"10 * size(regexp_extract_all(content, '(?m)(?:\\.\\.\\.|…)\\s*$', 0)) > 3 * n_lines",
+    "bullets": r"10 * size(regexp_extract_all(content, '(?m)^[ \\t]*[-*•]', 0)) > 9 * n_lines",
+    "cut lines": r"10 * size(regexp_extract_all(content, '(?m)(?:\\.\\.\\.|…)[ \\t]*$', 0)) > 3 * n_lines",
 }
 BASE = ("too few words", "repetitive")
 
@@ -66,16 +65,17 @@ def measure_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 def rule_order(docs: DataFrame, rules: dict[str, str], key: str, text: str,
                rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejections per second on about ``rows`` sampled texts."""
-    sampled = docs.select(key, text).sample(min(1.0, rows / max(docs.count(), 1)), seed=7)
-    sample = measure_quality(sampled, key, text).persist()
-    sample.count()
-    worth = {}
-    for name, rule in rules.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(F.expr(rule))).first()[0]
-        worth[name] = (rejected + 0.5) / (time.perf_counter() - began)
-    sample.unpersist()
+    """Rule names by rejections per cost on about ``rows`` texts, drawn by a hash of ``key``.
+
+    Comparing counts costs one; each time a rule reads ``content``, its characters add
+    to that.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(F.col(key).cast("string")), 1) / F.lit(2.0 ** 63)
+    sample = measure_quality(docs.select(key, text).where(place < rows / max(docs.count(), 1)), key, text)
+    length, *rejected = sample.agg(F.coalesce(F.avg(F.length("content")), F.lit(0)), *(
+        F.count_if(F.expr(rule)) for rule in rules.values())).first()
+    worth = {name: (n + 0.5) / (1 + length * rule.count("content"))
+             for (name, rule), n in zip(rules.items(), rejected, strict=True)}
     return sorted(rules, key=worth.get, reverse=True)
 
 

@@ -11,6 +11,8 @@ than their number.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,23 +27,28 @@ KINDS = {
     "hex": (r"[0-9a-f]{24,}", 0, 24, "secret", False),
     "login": (r"""(?i:\b(?:user(?:name)?|login|account|client_?id))["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]+)""",
               1, 3, "identifier", True),
-    "random": (r"\b(?=[A-Za-z+/]*[0-9])(?=[0-9a-z+/]*[A-Z])(?=[0-9A-Z+/]*[a-z])[A-Za-z0-9+/]{20,}={0,2}",
-               0, 20, "secret", True),
+    "random": (r"\b[A-Za-z0-9+/]{20,}={0,2}", 0, 20, "secret", True),
     "endpoint": (r"\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|redis|amqps?|mongodb)://[^\s\"'<>]+",
                  0, 10, "endpoint", True),
 }
+#: What a match of a kind must hold too. Such conditions are tested on the matches, not
+#: within the pattern, where they would read a long run of characters again at every step.
+HOLDS = {"random": ("[0-9]", "[A-Z]", "[a-z]")}
 
 
-def matches(text: Column, rank: int, pattern: str, group: int) -> Column:
+def matches(text: Column, rank: int, pattern: str, group: int, holds: tuple[str, ...] = ()) -> Column:
     """Every match as (rank, at, gap, length, counted): its number, the characters
-    since the match before, its own length and that of ``group``."""
+    since the match before, its own length and that of ``group``, or 0 if the match
+    lacks what it must hold."""
     found = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("counted"))
     listed = F.transform(found, lambda m, at: F.struct(
         F.lit(rank).alias("rank"), at.alias("at"), F.length(m["gap"]).alias("gap"),
-        F.length(m["whole"]).alias("length"), F.length(m["counted"]).alias("counted")))
+        F.length(m["whole"]).alias("length"),
+        reduce(lambda n, held: F.when(m["whole"].rlike(held), n).otherwise(0), holds, F.length(m["counted"]))
+        .alias("counted")))
     return F.when(text.rlike(pattern), listed).otherwise(F.array().cast(
         "array<struct<rank:int,at:int,gap:int,length:int,counted:int>>"))
 
@@ -58,7 +65,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
     content = F.coalesce(F.col(text), F.lit(""))
     found = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
-        F.concat(*(matches(content, i, k[0], k[1]) for i, k in enumerate(kinds))).alias("found"))
+        F.concat(*(matches(content, i, k[0], k[1], HOLDS.get(names[i], ())) for i, k in enumerate(kinds))).alias("found"))
     each = found.select("row", "key", F.explode_outer("found").alias("m")).select("row", "key", "m.*")
 
     so_far = Window.partitionBy("row", "rank").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
@@ -80,7 +87,9 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
     before = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
     endpoint = F.col("part") == "endpoint"
     inside = F.coalesce(F.max(F.when(~endpoint, F.col("end"))).over(before) >= F.col("end"), F.lit(False))
-    near = lambda what: F.coalesce(F.max(what).over(here.rangeBetween(-scope, scope)), F.lit(False))
+    earlier, later = here.rangeBetween(Window.unboundedPreceding, 0), here.rangeBetween(0, Window.unboundedFollowing)
+    near = lambda what: (F.coalesce(F.max(F.when(what, F.col("end"))).over(earlier) >= F.col("start") - scope, F.lit(False))
+                         | F.coalesce(F.min(F.when(what, F.col("start"))).over(later) <= F.col("end") + scope, F.lit(False)))
     linked = (spans.withColumn("part", F.when(endpoint | ~inside, F.col("part")))
               .withColumn("complete", near(F.col("part") == "identifier") & near(F.col("part") == "secret"))
               .withColumn("linked", F.col("complete") | near(endpoint & F.col("complete")))
