@@ -12,7 +12,8 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from procurelake.plans import (
-    build, competition, models, network, people, prices, quality, records, sampling, spend)
+    build, competition, models, network, people, prices, quality, records, rotation, sampling,
+    spend)
 from procurelake.sources.tables import RawFeeds, overwrite_table
 
 
@@ -87,6 +88,7 @@ def tender_officials_flat(spark: SparkSession, source_dir: str) -> DataFrame:
     return competition.tender_officials_flat(build.tenders_plan(RawFeeds(spark, source_dir)))
 
 
+bid_rotation_detection = report(rotation.bid_rotation_detection)
 co_bidding_pairs = report(network.co_bidding_pairs)
 shared_representatives = report(network.shared_representatives)
 official_representative_conflict = report(network.official_representative_conflict)

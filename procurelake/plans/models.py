@@ -7,18 +7,21 @@ by five are held out from training and used to measure accuracy.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelake.functions.expressions import COLONES
 from procurelake.operators.ordered import rank_within
 from procurelake.plans.competition import bid_line_values
 from procurelake.plans.quality import is_eligible
+from procurelake.session import materialize
 from procurelake.sources.tables import RawFeeds
 
 HOLDOUT_MODULUS = 5
@@ -106,9 +109,30 @@ def bid_price_model(feeds: RawFeeds) -> DataFrame:
                                         "actual", F.col("prediction").alias("predicted"))
 
 
-def supplier_segments(feeds: RawFeeds, k: int = SEGMENTS) -> DataFrame:
+def settled_segments(rows: DataFrame, columns: list[str], centres: dict[int, list[float]]) -> DataFrame:
+    """``rows`` with the ``segment`` whose mean is nearest to them.
+
+    Starts from the given centres and moves them to their members' means until no row
+    changes its segment, however many rounds that takes; every round brings the rows
+    closer to their centres, so it ends.
+    """
+    def nearest() -> Column:
+        return F.array_min(F.array(*(F.struct(
+            reduce(Column.__add__, (F.pow(F.col(c) - F.lit(float(x)), 2) for c, x in zip(columns, at, strict=True))),
+            F.lit(i).alias("segment")) for i, at in centres.items())))["segment"]
+
+    while True:
+        assigned = materialize(rows.withColumn("segment", nearest()), "segments")
+        means = assigned.groupBy("segment").agg(*(F.avg(c) for c in columns)).collect()
+        centres = {segment: at for segment, *at in sorted(means)}
+        if not centres or not assigned.where(nearest() != F.col("segment")).count():
+            return assigned
+
+
+def supplier_segments(feeds: RawFeeds, k: int = SEGMENTS, rounds: int = 100) -> DataFrame:
     """Cluster suppliers into k segments by standardized bidding profile:
-    tenders bid, bid lines, and share of bids that won."""
+    tenders bid, bid lines, and share of bids that won. ``rounds`` of k-means come
+    first; suppliers that are not in the nearest segment by then move on until all are."""
     o = feeds.ofertas.where(F.col("cedula_proveedor").isNotNull())
     bids = o.select("cedula_proveedor", "nro_oferta", "nro_sicop").distinct()
     lines = (feeds.lineasofertadas.select("nro_oferta", "nro_sicop", "nro_linea").distinct()
@@ -131,10 +155,10 @@ def supplier_segments(feeds: RawFeeds, k: int = SEGMENTS) -> DataFrame:
     std = prof.select("cedula_proveedor", *[
         ((F.col(c) - stats[f"m{c}"]) / (stats[f"s{c}"] or 1.0)).alias(f"x{i}")
         for i, c in enumerate(["r1", "r2", "r3"], start=1)])
+    std = materialize(std, "profiles")
     data = VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features").transform(std)
-    model = KMeans(k=k, seed=SEED, maxIter=300, tol=0.0).fit(data)
-    assigned = model.transform(data).select("cedula_proveedor", "x1", "x2", "x3",
-                                            F.col("prediction").cast("int").alias("segment"))
+    model = KMeans(k=k, seed=SEED, maxIter=rounds, tol=0.0).fit(data)
+    assigned = settled_segments(std, ["x1", "x2", "x3"], dict(enumerate(model.clusterCenters())))
     centroids = assigned.groupBy("segment").agg(*[F.avg(f"x{i}").alias(f"c{i}")
                                                   for i in (1, 2, 3)])
     return assigned.join(centroids, "segment").select(

@@ -1,6 +1,7 @@
 """Model reports: held-out accuracy bars and clustering laws."""
 
 import numpy as np
+import pytest
 
 from procurelake.plans import models as M
 from procurelake.sources.tables import RawFeeds
@@ -29,8 +30,9 @@ def test_bid_price_model_error(spark, sf01):
     assert np.median(np.abs(h.predicted - h.actual)) <= 0.3
 
 
-def test_supplier_segments_laws(spark, sf001):
-    pdf = M.supplier_segments(RawFeeds(spark, sf001)).toPandas()
+@pytest.mark.parametrize("rounds", [1, 100])
+def test_supplier_segments_laws(spark, sf001, rounds):
+    pdf = M.supplier_segments(RawFeeds(spark, sf001), rounds=rounds).toPandas()
     assert pdf.cedula_proveedor.is_unique
     assert set(pdf.segment) <= set(range(8))
     for c in ("x1", "x2", "x3"):
