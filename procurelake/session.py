@@ -64,12 +64,15 @@ def lake_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """Folder for lineage cuts: the cluster's ``spark.checkpoint.dir``.
 
-    When the session names none (as in local tests) a folder under the lake
-    root is registered with the context instead.
+    When a local session names none (as in tests) a folder under the lake root is
+    registered with the context instead. On a cluster that folder might be a disk of
+    one machine, so the setting is required there.
     """
     sc = spark.sparkContext
     root = _conf(spark, CHECKPOINT_CONF) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = os.path.join(lake_root(spark), "_checkpoints")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
