@@ -80,18 +80,20 @@ def relation_name(child: str, ccols: list[str], parent: str) -> str:
 
 def orphan_references(feeds: RawFeeds) -> DataFrame:
     """Per relation: child rows with all key columns set, and how many of
-    them point at no parent row. Parent keys are deduplicated before the join
-    so the join never multiplies child rows."""
+    them point at no parent row. Child rows are counted per key before the join, so
+    each key crosses the network about once, however many rows share it."""
     frames = []
     for child, ccols, parent, pcols in REFERENCES:
         keys = [f"_k{i}" for i in range(len(ccols))]
         c = feeds.get(child).select(*[F.col(a).alias(k) for a, k in zip(ccols, keys)]) \
-            .where(reduce(lambda x, y: x & y, [F.col(k).isNotNull() for k in keys]))
+            .where(reduce(lambda x, y: x & y, [F.col(k).isNotNull() for k in keys])) \
+            .groupBy(*keys).agg(F.count("*").alias("_rows"))
         p = (feeds.get(parent).select(*[F.col(a).alias(k) for a, k in zip(pcols, keys)])
              .distinct().withColumn("_hit", F.lit(True)))
         joined = c.join(p, keys, "left")
-        frames.append(joined.agg(F.count(F.lit(1)).alias("child_rows"),
-                                 F.count(F.when(F.col("_hit").isNull(), 1)).alias("orphans"))
+        lost = F.sum(F.when(F.col("_hit").isNull(), F.col("_rows")))
+        frames.append(joined.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("child_rows"),
+                                 F.coalesce(lost, F.lit(0)).alias("orphans"))
                       .select(F.lit(relation_name(child, ccols, parent)).alias("relation"),
                               "child_rows", "orphans"))
     return _union(frames)
