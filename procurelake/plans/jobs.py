@@ -12,8 +12,8 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from procurelake.plans import (
-    build, competition, models, network, people, prices, quality, records, rotation, sampling,
-    spend)
+    anomalies, build, collusion, competition, identity, models, network, people, prices, quality,
+    records, rotation, sampling, spend)
 from procurelake.sources.tables import RawFeeds, overwrite_table
 
 
@@ -88,6 +88,8 @@ def tender_officials_flat(spark: SparkSession, source_dir: str) -> DataFrame:
     return competition.tender_officials_flat(build.tenders_plan(RawFeeds(spark, source_dir)))
 
 
+representative_entity_resolution = report(identity.representative_entity_resolution)
+collusion_risk_score = report(collusion.collusion_risk_score)
 bid_rotation_detection = report(rotation.bid_rotation_detection)
 co_bidding_pairs = report(network.co_bidding_pairs)
 shared_representatives = report(network.shared_representatives)
@@ -107,6 +109,7 @@ def audit_sample_award_lines(spark: SparkSession, source_dir: str, seed: int = 7
 
 award_winner_model = report(models.award_winner_model)
 bid_price_model = report(models.bid_price_model)
+price_anomaly_model = report(anomalies.price_anomaly_model)
 
 
 def supplier_segments(spark: SparkSession, source_dir: str) -> DataFrame:

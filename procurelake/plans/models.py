@@ -33,6 +33,22 @@ def held_out(col: str = "nro_sicop") -> F.Column:
     return (F.pmod(F.col(col), F.lit(HOLDOUT_MODULUS)) == 0)
 
 
+def with_mean_of_other_folds(rows: DataFrame, keys: list[str], value: str, name: str,
+                             counted: str | Column = "true") -> DataFrame:
+    """``rows`` with the mean ``value`` of their key over the ``counted`` rows of all other folds.
+
+    As nothing of a row's own ``fold`` is in it, a model can't work the row's value out
+    of it. NULL where no other fold knows the key.
+    """
+    parts = rows.where(counted).groupBy(*keys, "fold").agg(F.sum(value).alias("_s"), F.count(value).alias("_n"))
+    whole = parts.groupBy(*keys).agg(F.sum("_s").alias("_all"), F.sum("_n").alias("_count"), F.map_from_entries(
+        F.collect_list(F.struct("fold", F.struct("_s", "_n")))).alias("_parts"))
+    own = F.try_element_at("_parts", F.col("fold"))
+    others = F.try_divide(F.col("_all") - F.coalesce(own["_s"], F.lit(0.0)),
+                          F.col("_count") - F.coalesce(own["_n"], F.lit(0)))
+    return rows.join(whole, keys, "left").withColumn(name, others).drop("_all", "_count", "_parts")
+
+
 def award_winner_model(feeds: RawFeeds) -> DataFrame:
     """Score every bid line with the probability that it wins its line.
 
@@ -88,13 +104,10 @@ def bid_price_model(feeds: RawFeeds) -> DataFrame:
            .groupBy("nro_sicop", F.col("numero_linea").alias("nro_linea"))
            .agg(F.avg(F.log("precio_unitario_estimado")).alias("log_est"),
                 F.avg(F.log1p("cantidad_solicitada")).alias("log_req")))
-    prod = (rows.where(~F.col("held_out")).groupBy("codigo_producto")
-            .agg(F.sum("actual").alias("prod_sum"), F.count("actual").alias("prod_n")))
-    # A training row's own price takes no part in its product's average.
-    own = F.when(F.col("held_out"), 0).otherwise(1)
-    log_prod = F.try_divide(F.col("prod_sum") - own * F.col("actual"), F.col("prod_n") - own)
+    # Folds of whole tenders; the held-out fold takes no part in any average.
+    rows = rows.withColumn("fold", F.pmod("nro_sicop", F.lit(HOLDOUT_MODULUS)))
+    rows = with_mean_of_other_folds(rows, ["codigo_producto"], "actual", "log_prod", ~F.col("held_out"))
     feats = (rows.join(est, ["nro_sicop", "nro_linea"], "left")
-             .join(prod, "codigo_producto", "left").withColumn("log_prod", log_prod)
              .select("nro_oferta", "nro_sicop", "nro_linea", "held_out", "actual",
                      F.coalesce("log_est", "log_prod", F.lit(0.0)).alias("f_est"),
                      F.col("log_est").isNull().cast("double").alias("f_no_est"),
