@@ -46,13 +46,13 @@ def _join_null_safe(left: DataFrame, right: DataFrame, on: list[str], how: str)
 
 
 def rank_within(df: DataFrame, keys: list[str], value: str, rank_col: str = "rank",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, size_col: str | None = None) -> DataFrame:
     """``rank()`` of ``value`` (ascending) within each key: 1 + the number of
     rows of the key with a strictly smaller value; ties share a rank.
 
     Equal (key, value) pairs always fall in the same range chunk, so the rank
     is the rank inside the chunk plus the row count of the key's earlier
-    chunks.
+    chunks. ``size_col``, if given, receives the row count of all the key's chunks.
     """
     chunked = _chunked(df, keys, [value], partitions)
     local = Window.partitionBy(*keys, _CHUNK).orderBy(F.col(value))
@@ -60,11 +60,27 @@ def rank_within(df: DataFrame, keys: list[str], value: str, rank_col: str = "ran
     sizes = chunked.groupBy(*keys, _CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    if size_col:
+        offsets = offsets.withColumn(size_col, F.sum("_n").over(Window.partitionBy(*keys)))
     return (_join_null_safe(ranked, offsets.drop("_n"), keys + [_CHUNK], "inner")
                   .withColumn(rank_col, (F.col("_local_rank") + F.col("_offset")).cast("int"))
                   .drop("_local_rank", "_offset", _CHUNK))
 
 
+def median_within(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
+    """Exact median of ``value`` per key, as (keys, ``name``, ``n``), for keys of any size.
+
+    ``value`` has no NULLs. The value at a place of the order is the largest one whose
+    rank is not beyond that place, which needs no second sort and allows for ties.
+    """
+    def at(place: Column) -> Column:
+        return F.max(F.when(F.col("_rank") <= F.floor(place), F.col(value)))
+
+    ranked = rank_within(df.select(*keys, value), keys, value, "_rank", size_col="_size")
+    return ranked.groupBy(*keys).agg(
+        ((at((F.col("_size") + 1) / 2) + at(F.col("_size") / 2 + 1)) / 2).alias(name), F.max("_size").alias("n"))
+
+
 def previous_within(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
                     prefix: str = "prev_", partitions: int | None = None) -> DataFrame:
     """Attach, to every row, the ``carry`` columns of the row before it in

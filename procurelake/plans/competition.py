@@ -106,10 +106,7 @@ def bid_price_dispersion(feeds: RawFeeds, min_bids: int = 3) -> DataFrame:
 
 def bid_rank_per_line(feeds: RawFeeds) -> DataFrame:
     """Rank of each bid on its line by colones value (ties share a rank)."""
-    values = _best_bid_values(feeds)
-    counts = values.groupBy("nro_sicop", "nro_linea").agg(F.count(F.lit(1)).alias("bids"))
-    ranked = rank_within(values, ["nro_sicop", "nro_linea"], "value_crc")
-    return (ranked.join(counts, ["nro_sicop", "nro_linea"])
+    return (rank_within(_best_bid_values(feeds), ["nro_sicop", "nro_linea"], "value_crc", size_col="bids")
             .select("nro_sicop", "nro_linea", "nro_oferta", "value_crc", "rank", "bids"))
 
 

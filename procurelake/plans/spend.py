@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from procurelake.functions.expressions import (
     YES_TOKEN, days_between, line_amount, money_columns,
 )
+from procurelake.operators.ordered import median_within
 from procurelake.sources.tables import RawFeeds
 
 YEARS = list(range(2019, 2025))   # reporting years of the pivot
@@ -293,10 +294,8 @@ def price_outliers_by_product(feeds: RawFeeds) -> DataFrame:
              .where(F.col("codigo_producto").isNotNull()
                     & F.col("precio_unitario_adjudicado").isNotNull()
                     & F.col("tipo_moneda").isNotNull()))
-    medians = (lines.groupBy("codigo_producto", "tipo_moneda")
-               .agg(F.count(F.lit(1)).alias("_n"),
-                    F.percentile("precio_unitario_adjudicado", 0.5).alias("median"))
-               .where(F.col("_n") >= 5).drop("_n"))
+    medians = (median_within(lines, ["codigo_producto", "tipo_moneda"], "precio_unitario_adjudicado")
+               .where("n >= 5").drop("n"))
     price = F.col("precio_unitario_adjudicado")
     return (lines.join(medians, ["codigo_producto", "tipo_moneda"])
             .where(price > 3 * F.col("median"))
