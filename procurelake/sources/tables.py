@@ -8,6 +8,7 @@ rebuild replaces rows and schema and other sessions can read them by name.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -141,10 +142,26 @@ def overwrite_table(df: DataFrame, name: str, env: str = "dev", layer: str = "go
     return spark.table(table)
 
 
+def releases_path(spark: SparkSession, env: str) -> str:
+    return f"{lake_root(spark)}/{env}_releases"
+
+
+def released_paths(spark: SparkSession, env: str) -> dict[str, str]:
+    """Folder of each table in an environment's current release; empty if it has none."""
+    newest = latest_version(spark, releases_path(spark, env))
+    return json.loads(spark.read.text(newest).first()[0]) if newest else {}
+
+
+def read_release(spark: SparkSession, env: str) -> dict[str, DataFrame]:
+    """All tables of one release, to be read together while a next one may come."""
+    return {name: spark.read.parquet(path) for name, path in released_paths(spark, env).items()}
+
+
 def read_table(spark: SparkSession, name: str, env: str = "dev", layer: str = "gold") -> DataFrame:
-    """The newest version of a saved warehouse table, as found in the lake. Nothing is
-    registered or written, so any session can read any environment."""
-    path = latest_version(spark, table_path(spark, env, layer, name))
+    """A saved warehouse table as found in the lake: of the current release if the
+    environment gets releases, else the newest version. Nothing is registered or
+    written, so any session can read any environment."""
+    path = released_paths(spark, env).get(name) or latest_version(spark, table_path(spark, env, layer, name))
     if path is None:
         raise FileNotFoundError(f"table {database_name(env, layer)}.{name} has never been written")
     return spark.read.parquet(path)
