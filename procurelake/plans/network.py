@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurelake.operators.graph import comembership_pagerank, connected_components
+from procurelake.operators.ordered import rank_within
 from procurelake.operators.pairs import member_pairs
+from procurelake.session import materialize
 from procurelake.sources.tables import RawFeeds
 
 MIN_SHARED_TENDERS = 3
@@ -84,19 +86,32 @@ def supplier_cobid_rank(feeds: RawFeeds) -> DataFrame:
 
 def cobid_similarity(feeds: RawFeeds, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Supplier pairs whose sets of tenders are nearly the same (Jaccard),
-    among suppliers with at least five tenders."""
+    among suppliers with at least five tenders.
+
+    Two such sets share one of each one's rarest tenders: of n tenders, a similar
+    set can miss at most n - threshold * n. So suppliers only meet at those, where few
+    others bid, and the pairs found that way are then counted over all their tenders.
+    """
     bidders = _bidders(feeds)
-    sizes = (bidders.groupBy("cedula_proveedor").agg(F.count(F.lit(1)).alias("n"))
-             .where(F.col("n") >= SIMILARITY_MIN_TENDERS))
-    active = bidders.join(sizes.select("cedula_proveedor"), "cedula_proveedor")
-    inter = (member_pairs(active, "nro_sicop", "cedula_proveedor")
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("inter")))
-    na = sizes.select(F.col("cedula_proveedor").alias("a"), F.col("n").alias("na"))
-    nb = sizes.select(F.col("cedula_proveedor").alias("b"), F.col("n").alias("nb"))
-    jac = F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter"))
-    return (inter.join(na, "a").join(nb, "b").select(
-        F.col("a").alias("proveedor_a"), F.col("b").alias("proveedor_b"), jac.alias("jaccard"))
-        .where(F.col("jaccard") >= threshold))
+    rarity = bidders.groupBy("nro_sicop").agg(F.count("*").alias("bidders"))
+    ordered = bidders.join(rarity, "nro_sicop").select("cedula_proveedor", F.struct("bidders", "nro_sicop").alias("tender"))
+    ranked = materialize(rank_within(ordered, ["cedula_proveedor"], "tender", size_col="n")
+                         .where(F.col("n") >= SIMILARITY_MIN_TENDERS)
+                         .select("cedula_proveedor", "tender.nro_sicop", "rank", "n"), "tenders")
+    rarest = ranked.where(F.col("rank") <= F.col("n") - F.ceil(threshold * F.col("n") - 1e-9) + 1)
+    member = F.struct("cedula_proveedor", "n").alias("member")
+    a, b = F.col("a"), F.col("b")
+    pairs = (member_pairs(rarest.select("nro_sicop", member), "nro_sicop", "member")
+             .where(F.least(a["n"], b["n"]) >= threshold * F.greatest(a["n"], b["n"]) - 1e-9)
+             .select(a["cedula_proveedor"].alias("a"), b["cedula_proveedor"].alias("b"),
+                     (a["n"] + b["n"]).alias("both")).distinct())
+    tenders = ranked.select("cedula_proveedor", "nro_sicop")
+    common = (pairs.join(tenders.withColumnRenamed("cedula_proveedor", "a"), "a")
+              .join(tenders.withColumnRenamed("cedula_proveedor", "b"), ["b", "nro_sicop"])
+              .groupBy("a", "b", "both").agg(F.count("*").alias("common")))
+    return (common.select(F.col("a").alias("proveedor_a"), F.col("b").alias("proveedor_b"),
+                          (F.col("common") / (F.col("both") - F.col("common"))).alias("jaccard"))
+            .where(F.col("jaccard") >= threshold))
 
 
 # --------------------------------------------------------------------------

@@ -1,5 +1,6 @@
 """Network reports against reference SQL or brute force on small rows."""
 
+import random
 from itertools import combinations
 from types import SimpleNamespace
 
@@ -79,3 +80,23 @@ def test_cobid_similarity_exact_jaccard(spark, sf001):
             assert abs(got[(a, b)] - j) < 1e-12
         if j < 0.7:
             assert (a, b) not in got
+
+
+def test_similar_suppliers_among_planted_sets(spark, tmp_path):
+    """Sets of tenders that were made alike, against all pairs compared in plain Python."""
+    rng = random.Random(4)
+    sets = {}
+    for group in range(60):
+        core = rng.sample(range(2000), rng.randint(5, 40)) + [5000] * (group % 2)  # one tender that half of them share
+        for copy in range(3):
+            kept = [t for t in core if rng.random() > 0.05 * copy]
+            sets[group * 10 + copy] = set(kept + rng.sample(range(2000), copy))
+    rows = [(s, t) for s, own in sets.items() for t in own]
+    spark.createDataFrame(rows, "cedula_proveedor long, nro_sicop long").write.parquet(f"{tmp_path}/ofertas.parquet")
+    got = {(r.proveedor_a, r.proveedor_b): r.jaccard for r in N.cobid_similarity(RawFeeds(spark, str(tmp_path))).collect()}
+    wanted = {}
+    for a, b in combinations(sorted(s for s in sets if len(sets[s]) >= 5), 2):
+        jaccard = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if jaccard >= 0.8:
+            wanted[a, b] = jaccard
+    assert len(wanted) > 50 and got == wanted
