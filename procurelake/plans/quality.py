@@ -42,20 +42,23 @@ def duplicate_rows_report(feeds: RawFeeds) -> DataFrame:
 
 
 def null_profile(feeds: RawFeeds) -> DataFrame:
-    """Per (feed, column): rows, NULL values and distinct non-NULL values."""
+    """Per (feed, column): rows, NULL values and distinct non-NULL values.
+
+    Rows are turned into (column, value) pairs and counted per value before the shuffle,
+    so it carries each task's distinct values and not the rows.
+    """
     frames = []
     for n in FEEDS:
         df = feeds.get(n)
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(df.columns):
-            aggs += [F.count(F.col(c)).alias(f"_nn{i}"), F.countDistinct(F.col(c)).alias(f"_d{i}")]
-        wide = df.agg(*aggs)
-        stacked = wide.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column"), F.col("_rows").alias("rows"),
-                     (F.col("_rows") - F.col(f"_nn{i}")).alias("nulls"),
-                     F.col(f"_d{i}").alias("distinct_values"))
-            for i, c in enumerate(df.columns)])).alias("s"))
-        frames.append(stacked.select(F.lit(n).alias("feed"), "s.*"))
+        text = {c: (F.col(c) + 0.0 if kind in ("double", "float") else F.col(c)).cast("string")  # -0.0 equals 0.0
+                for c, kind in df.dtypes}
+        values = df.select(F.inline(F.array(*(F.struct(F.lit(c).alias("column"), value.alias("value"))
+                                              for c, value in text.items()))))
+        empty = feeds.spark.createDataFrame([(c, None, 0) for c in df.columns], "column string, value string, n long")
+        counts = values.groupBy("column", "value").agg(F.count("*").alias("n")).unionAll(empty)
+        frames.append(counts.groupBy("column").agg(
+            F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+            F.count("value").alias("distinct_values")).select(F.lit(n).alias("feed"), "*"))
     return _union(frames)
 
 
