@@ -94,7 +94,8 @@ def cobid_similarity(feeds: RawFeeds, threshold: float = SIMILARITY_THRESHOLD) -
     """
     bidders = _bidders(feeds)
     rarity = bidders.groupBy("nro_sicop").agg(F.count("*").alias("bidders"))
-    ordered = bidders.join(rarity, "nro_sicop").select("cedula_proveedor", F.struct("bidders", "nro_sicop").alias("tender"))
+    ordered = bidders.join(rarity, "nro_sicop").select(
+        "cedula_proveedor", F.struct("bidders", "nro_sicop").alias("tender"))
     ranked = materialize(rank_within(ordered, ["cedula_proveedor"], "tender", size_col="n")
                          .where(F.col("n") >= SIMILARITY_MIN_TENDERS)
                          .select("cedula_proveedor", "tender.nro_sicop", "rank", "n"), "tenders")

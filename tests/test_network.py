@@ -93,7 +93,8 @@ def test_similar_suppliers_among_planted_sets(spark, tmp_path):
             sets[group * 10 + copy] = set(kept + rng.sample(range(2000), copy))
     rows = [(s, t) for s, own in sets.items() for t in own]
     spark.createDataFrame(rows, "cedula_proveedor long, nro_sicop long").write.parquet(f"{tmp_path}/ofertas.parquet")
-    got = {(r.proveedor_a, r.proveedor_b): r.jaccard for r in N.cobid_similarity(RawFeeds(spark, str(tmp_path))).collect()}
+    found = N.cobid_similarity(RawFeeds(spark, str(tmp_path))).collect()
+    got = {(r.proveedor_a, r.proveedor_b): r.jaccard for r in found}
     wanted = {}
     for a, b in combinations(sorted(s for s in sets if len(sets[s]) >= 5), 2):
         jaccard = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
