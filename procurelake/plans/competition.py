@@ -25,11 +25,12 @@ SPLIT_WINDOW_DAYS = 30
 DEFAULT_SEARCH_WORDS = ("mantenimiento", "ascensor")
 
 
-def bid_line_values(feeds: RawFeeds) -> DataFrame:
-    """Distinct bid lines with their value in colones (``value_crc``)."""
+def bid_line_values(feeds: RawFeeds, repeats: bool = False) -> DataFrame:
+    """Distinct bid lines, or all with their ``repeats``, with their value in colones (``value_crc``)."""
     amount = line_amount("precio_unitario_ofertado", "cantidad_ofertada", "descuento", "iva",
                          "otros_impuestos", "acarreos")
-    return (feeds.lineasofertadas.distinct()
+    lines = feeds.lineasofertadas
+    return ((lines if repeats else lines.distinct())
             .withColumn("value_crc", total_colones(amount, "tipo_moneda", "tipo_cambio_crc")))
 
 

@@ -57,23 +57,23 @@ def award_winner_model(feeds: RawFeeds) -> DataFrame:
     bid is eligible. Labels (from award lines) are used only for training.
     """
     keys = ["nro_oferta", "nro_sicop", "nro_linea"]
-    values = (bid_line_values(feeds).where(F.col("nro_linea").isNotNull())
+    values = (bid_line_values(feeds, repeats=True).where(F.col("nro_linea").isNotNull())
               .groupBy(*keys).agg(F.min("value_crc").alias("value")))
     eligible = (feeds.ofertas.select("nro_oferta", is_eligible().alias("eligible"))
                 .groupBy("nro_oferta").agg(F.max("eligible").alias("eligible")))
     ex = values.join(eligible, "nro_oferta", "left").withColumn(
         "eligible", F.coalesce("eligible", F.lit(False)))
     line = ["nro_sicop", "nro_linea"]
-    line_stats = ex.groupBy(*line).agg(
-        F.count(F.lit(1)).alias("n_bids"),
-        F.min(F.when(F.col("eligible"), F.col("value"))).alias("best_eligible"),
-        F.min("value").alias("best"))
-    ranked = rank_within(ex.where(F.col("value").isNotNull()), line, "value", "price_rank") \
-        .select(*keys, "price_rank")
+    # Bids without a value come last and get no rank.
+    ranked = rank_within(ex.withColumn("_order", F.struct(F.col("value").isNull(), "value")),
+                         line, "_order", "price_rank", size_col="n_bids") \
+        .withColumn("price_rank", F.when(F.col("value").isNotNull(), F.col("price_rank")))
+    line_stats = ranked.groupBy(*line).agg(
+        F.min(F.when(F.col("eligible"), F.col("value"))).alias("best_eligible"))
     winners = (feeds.lineasadjudicadas.select("nro_oferta", "nro_linea").distinct()
                .withColumn("label", F.lit(1)))
     rel = F.try_divide("value", "best_eligible")
-    feats = (ex.join(line_stats, line).join(ranked, keys, "left")
+    feats = (ranked.join(line_stats, line)
              .join(winners, ["nro_oferta", "nro_linea"], "left")
              .select(*keys, F.coalesce("label", F.lit(0)).alias("label"),
                      held_out().alias("held_out"),
@@ -83,7 +83,8 @@ def award_winner_model(feeds: RawFeeds) -> DataFrame:
                      F.log1p("n_bids").alias("f_n"),
                      F.col("eligible").cast("double").alias("f_eligible"),
                      F.col("value").isNull().cast("double").alias("f_novalue")))
-    feats = feats.fillna(0.0, ["f_best_el"])
+    # Training and scoring pass over the features several times.
+    feats = materialize(feats.fillna(0.0, ["f_best_el"]), "bid-features")
     cols = ["f_rel", "f_best_el", "f_rank", "f_n", "f_eligible", "f_novalue"]
     data = VectorAssembler(inputCols=cols, outputCol="features").transform(feats)
     model = LogisticRegression(maxIter=100, regParam=1e-4).fit(data.where(~F.col("held_out")))

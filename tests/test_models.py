@@ -24,6 +24,11 @@ def test_award_winner_model_auc(spark, sf01):
     assert _auc(h.label.to_numpy(), h.p.to_numpy()) >= 0.75
 
 
+def test_award_winner_model_builds_its_features_once(spark, sf001):
+    scored = M.award_winner_model(RawFeeds(spark, sf001))
+    assert not any("lineas" in file.rsplit("/", 1)[-1] or sf001 in file for file in scored.inputFiles())
+
+
 def test_bid_price_model_error(spark, sf01):
     pdf = M.bid_price_model(RawFeeds(spark, sf01)).toPandas()
     h = pdf[pdf.held_out]
