@@ -6,7 +6,7 @@ blocks), and pair counts are aggregated with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelake.operators.graph import comembership_pagerank, connected_components
@@ -27,13 +27,41 @@ def _bidders(feeds: RawFeeds) -> DataFrame:
 
 def cobid_counts(feeds: RawFeeds, min_tenders: int = 1) -> DataFrame:
     """(a, b, tenders): distinct tenders both suppliers bid on, a < b, for pairs
-    with at least ``min_tenders`` of them. Suppliers with fewer tenders of their
-    own are in no such pair and go before pairing."""
-    bidders = _bidders(feeds)
-    active = (bidders.groupBy("cedula_proveedor").agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") >= min_tenders).select("cedula_proveedor"))
-    return (member_pairs(bidders.join(active, "cedula_proveedor"), "nro_sicop", "cedula_proveedor")
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("tenders"))
+    with at least ``min_tenders`` of them.
+
+    With all tenders in one order of size, the smallest that such a pair shares is
+    followed by ``min_tenders - 1`` others that it shares. So it is not among that many
+    largest tenders of either supplier, and suppliers only meet at their other ones.
+    The largest are then looked up for the pairs found, which spares pairing all the
+    bidders of a tender that thousands bid on.
+    """
+    bidders = _bidders(feeds).where("nro_sicop is not null")
+    if min_tenders < 2:
+        return (member_pairs(bidders, "nro_sicop", "cedula_proveedor")
+                .groupBy("a", "b").agg(F.count(F.lit(1)).alias("tenders")))
+    sizes = bidders.groupBy("nro_sicop").agg(F.count(F.lit(1)).alias("size"))
+    largest_first = Window.partitionBy("cedula_proveedor").orderBy(F.desc("size"), F.desc("nro_sicop"))
+    largest = materialize(
+        bidders.join(sizes, "nro_sicop").withColumn("place", F.row_number().over(largest_first))
+        .where(F.col("place") < min_tenders)
+        .groupBy("cedula_proveedor").agg(F.collect_list("nro_sicop").alias("largest")), "largest")
+    bids = materialize(bidders.join(largest, "cedula_proveedor").select(
+        "cedula_proveedor", "nro_sicop", F.array_contains("largest", F.col("nro_sicop")).alias("is_largest")), "bids")
+    met = materialize(member_pairs(bids.where("not is_largest"), "nro_sicop", "cedula_proveedor")
+                      .groupBy("a", "b").agg(F.count(F.lit(1)).alias("tenders")), "pairs")
+    for_a, for_b = (largest.select(F.col("cedula_proveedor").alias(c), F.col("largest").alias(f"largest_{c}"))
+                    for c in ("a", "b"))
+    pairs = met.join(for_a, "a").join(for_b, "b")
+    # A tender that is among the largest of one supplier only counts if the other bid on it too.
+    only = [pairs.select("a", "b", F.col(other).alias("cedula_proveedor"),
+                         F.explode(F.array_except(f"largest_{one}", f"largest_{other}")).alias("nro_sicop"))
+            for one, other in (("a", "b"), ("b", "a"))]
+    looked_up = (only[0].unionAll(only[1])
+                 .join(bids.where("not is_largest").drop("is_largest"), ["cedula_proveedor", "nro_sicop"])
+                 .select("a", "b", F.lit(1).alias("tenders")))
+    return (pairs.select("a", "b", (F.col("tenders") + F.size(F.array_intersect("largest_a", "largest_b")))
+                         .alias("tenders"))
+            .unionAll(looked_up).groupBy("a", "b").agg(F.sum("tenders").alias("tenders"))
             .where(F.col("tenders") >= min_tenders))
 
 

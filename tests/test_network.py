@@ -1,6 +1,7 @@
 """Network reports against reference SQL or brute force on small rows."""
 
 import random
+from collections import Counter
 from itertools import combinations
 from types import SimpleNamespace
 
@@ -66,6 +67,26 @@ def test_pagerank_fixed_point(spark, sf001):
     assert np.max(np.abs(got - r)) < 1e-9
 
 
+@pytest.mark.parametrize("least", [2, 3])
+def test_pairs_are_counted_without_pairing_the_largest_tender(spark, monkeypatch, least):
+    draw = random.Random(5)
+    tenders = {0: set(range(60)), 1: set(range(0, 60, 3))} | {t: set(draw.sample(range(60), 5)) for t in range(2, 60)}
+    offers = spark.createDataFrame([(t, s) for t, who in tenders.items() for s in [*who, min(who)]] + [(None, 1), (3, None)],
+                                   "nro_sicop long, cedula_proveedor long")
+    paired = []
+
+    def counted(*args):
+        found = member_pairs(*args)
+        paired.append(found.where("nro_sicop = 0").count())
+        return found
+
+    monkeypatch.setattr(N, "member_pairs", counted)
+    got = {(r.a, r.b): r.tenders for r in N.cobid_counts(SimpleNamespace(ofertas=offers), least).collect()}
+    together = Counter(pair for who in tenders.values() for pair in combinations(sorted(who), 2))
+    assert got == {pair: n for pair, n in together.items() if n >= least}
+    assert paired == [0]
+
+
 def test_cobid_similarity_exact_jaccard(spark, sf001):
     import pandas as pd
     feeds = RawFeeds(spark, sf001)
