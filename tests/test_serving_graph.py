@@ -4,8 +4,10 @@ import json
 
 import pytest
 
+from procurelake.operators import graph
 from procurelake.operators.graph import comembership_pagerank, connected_components
 from procurelake.plans import build, serving
+from procurelake.session import materialize
 
 
 def test_lookup_reads_the_saved_summary(spark, sf001):
@@ -45,6 +47,19 @@ def test_pagerank_equals_the_pair_graph(spark):
     assert got == pytest.approx(rank, abs=1e-5)
 
 
+def test_pagerank_broadcasts_no_ranks(spark, monkeypatch):
+    plans = []
+
+    def written(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(graph, "materialize", written)
+    frame = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (3, "b")], "n long, g string")
+    comembership_pagerank(frame, "n", "g", tol=1e-2)
+    assert len(plans) > 2 and not any("BroadcastHashJoin" in plan for plan in plans[2:])
+
+
 def test_benford_counts_the_digit_of_the_decimal_text(spark):
     from types import SimpleNamespace
 
